@@ -1,0 +1,5 @@
+"""DuckDB SQL stating what the jobs return, used to test them."""
+
+
+def oracle_queries() -> dict[str, str]:
+    return {}
