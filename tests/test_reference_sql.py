@@ -1,0 +1,34 @@
+"""Every job with reference SQL returns exactly the rows its SQL states.
+
+The SQL runs in DuckDB over the same Parquet tables; rows are compared as
+multisets, floats rounded to six places.
+"""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from compare import diff, duck, duck_rows, spark_rows
+from phrasemill.plans import approx, ingest, keywords, serving, streams
+from phrasemill.plans.reference_sql import oracle_queries
+
+MODULES = (ingest, keywords, serving, streams, approx)
+SQL = oracle_queries()
+
+
+def job(name: str):
+    for m in MODULES:
+        if hasattr(m, name):
+            return getattr(m, name)
+    raise KeyError(name)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(SQL))
+def test_job_matches_sql(spark, data_root, folder, name):
+    data_dir = os.path.join(data_root, folder)
+    got = spark_rows(job(name)(spark, data_dir))
+    want = duck_rows(duck(data_dir), SQL[name])
+    assert got == want, diff(got, want)
