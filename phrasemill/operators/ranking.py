@@ -16,12 +16,50 @@ def sum_by(df: DataFrame, keys: list[str], value, name: str) -> DataFrame:
     return df.groupBy(*keys).agg(F.sum(value).alias(name))
 
 
-def rank_within(df: DataFrame, key: str, item: str, score: str = "score") -> DataFrame:
-    """Adds `rank` (INT, from 1): score descending, then item ascending by code point."""
+# Items of one key are ranked in groups of equal score and equal leading
+# characters; this many leading characters form a group.
+RANK_GROUP_PREFIX = 2
+
+
+def rank_within(df: DataFrame, key: str, item: str, score: str = "score",
+                prefix: int = RANK_GROUP_PREFIX) -> DataFrame:
+    """Adds `rank` (INT, from 1): score descending, then item ascending by code point.
+
+    `df` holds one row per (key, item). A plain window over `key` would put a
+    key's whole item list into one task; a key with a third of the data then
+    stalls the job. Instead the items of a key are split into groups of equal
+    score and equal first `prefix` characters. Since a prefix sorts like its
+    string, the groups are ordered the way the items are: a small histogram
+    of the groups gives each group the number of items ranked before it,
+    and only a group, never a whole key, is ranked in one task.
+    """
+    cols = df.columns
+    grouped = df.select("*", F.substring(F.col(item), 1, prefix).alias("_grp"))
+    sizes = grouped.groupBy(key, score, "_grp").agg(F.count(F.lit(1)).alias("_size"))
+    ahead = Window.partitionBy(key).orderBy(F.desc(score), F.asc("_grp")).rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = sizes.select(key, score, "_grp", F.coalesce(F.sum("_size").over(ahead), F.lit(0)).alias("_ahead"))
+    joined = grouped.join(offsets, [key, score, "_grp"])
+    inside = Window.partitionBy(key, score, "_grp").orderBy(F.asc(item))
+    return joined.select(*cols, (F.col("_ahead") + F.row_number().over(inside)).cast("int").alias("rank"))
+
+
+def rank_window(df: DataFrame, key: str, item: str, score: str = "score") -> DataFrame:
+    """`rank` by one window per key; for small keys or a literal top-k filter after it.
+
+    Followed by `rank <= k` with a literal k, Spark plans a per-partition
+    top-k before the shuffle, so a key ships at most k rows per partition.
+    """
     w = Window.partitionBy(key).orderBy(F.desc(score), F.asc(item))
     return df.select("*", F.row_number().over(w).cast("int").alias("rank"))
 
 
+def top_items(occurrences: DataFrame, key: str, item: str, amount, k: int) -> DataFrame:
+    """(key, item, score, rank) of the k best items per key, with a partial top-k."""
+    sums = occurrences.groupBy(key, item).agg(F.sum(amount).cast("double").alias("score"))
+    return rank_window(sums, key, item).where(F.col("rank") <= k)
+
+
 def ranked_scores(occurrences: DataFrame, key: str, item: str, amount) -> DataFrame:
     """(key, item, score DOUBLE, rank): summed amounts ranked within key."""
     sums = occurrences.groupBy(key, item).agg(F.sum(amount).cast("double").alias("score"))
@@ -38,9 +76,13 @@ def list_rows(ranked: DataFrame, key: str, item: str, value_name: str | None = N
 
 
 def reversed_list_rows(ranked: DataFrame, key: str, item: str) -> DataFrame:
-    """The list as a head-pushing store leaves it: pos = n - rank, worst first."""
-    n = F.count(F.lit(1)).over(Window.partitionBy(key))
-    return ranked.select(F.col(key), (n - F.col("rank")).cast("int").alias("pos"), F.col(item))
+    """The list as a head-pushing store leaves it: pos = n - rank, worst first.
+
+    The list lengths are a per-key aggregate joined back, so no task has to
+    buffer a whole key; adaptive execution splits a skewed join partition.
+    """
+    n = ranked.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return ranked.join(n, key).select(F.col(key), (F.col("_n") - F.col("rank")).cast("int").alias("pos"), F.col(item))
 
 
 def ordered_lists(ranked: DataFrame, key: str, item: str, name: str) -> DataFrame:

@@ -44,4 +44,4 @@ def top_k(scores: DataFrame, key: str, item: str, score: str, k: int) -> DataFra
     """(key, item, score, rank) for the k best items of each key (score desc, item asc)."""
     w = Window.partitionBy(key).orderBy(F.desc(score), F.asc(item))
     ranked = scores.select(key, item, score, F.row_number().over(w).alias("rank"))
-    return ranked.where(F.col("rank") <= k).select(key, item, score, F.col("rank").cast("int").alias("rank"))
+    return ranked.where(F.col("rank") <= F.lit(k)).select(key, item, score, F.col("rank").cast("int").alias("rank"))

@@ -282,8 +282,9 @@ def _weighted_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def list_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first six words (pos 0..5) of every city key's weighted list."""
-    ranked = _weighted_ranking(spark, data_dir).where(F.col("rank") <= sv.LIST_HEAD_STOP + 1)
-    return rk.list_rows(ranked, "city", "word")
+    occ = _weighted(spark, data_dir)
+    top = rk.top_items(occ, "city", "word", F.col("n") * F.col("weight"), sv.LIST_HEAD_STOP + 1)
+    return rk.list_rows(top, "city", "word")
 
 
 def list_length(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -113,9 +113,15 @@ def normalize_word(spark: SparkSession, data_dir: str) -> DataFrame:
     return reqs.select("request_id", "param", normalize_word_col("param").alias("word"))
 
 
+def city_words_head(rows: DataFrame, stops: DataFrame) -> DataFrame:
+    """(city, pos, word) for pos 0..5 of the weighted lists, with a partial top-k."""
+    occ = kw.weighted_occurrences(rows, stops)
+    top = rk.top_items(occ, "city", "word", F.col("n") * F.col("weight"), sv.LIST_HEAD_STOP + 1)
+    return rk.list_rows(top, "city", "word")
+
+
 def _city_words_head(spark: SparkSession, data_dir: str) -> DataFrame:
-    ranked = weighted_ranking(listings(spark, data_dir), stop_words(spark, data_dir))
-    return rk.list_rows(ranked.where(F.col("rank") <= sv.LIST_HEAD_STOP + 1), "city", "word")
+    return city_words_head(listings(spark, data_dir), stop_words(spark, data_dir))
 
 
 def find_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,8 +138,8 @@ def find_keywords_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-cities requests answered with the first six cities of the word's list."""
-    ranked = keyword_ranking(listings(spark, data_dir), stop_words(spark, data_dir))
-    head = rk.list_rows(ranked.where(F.col("rank") <= sv.LIST_HEAD_STOP + 1), "word", "city")
+    occ = kw.unweighted_occurrences(listings(spark, data_dir), stop_words(spark, data_dir))
+    head = rk.list_rows(rk.top_items(occ, "word", "city", "n", sv.LIST_HEAD_STOP + 1), "word", "city")
     reqs = sv.requests_for(_requests(spark, data_dir), ROUTE_CITIES)
     return sv.answer_from_lists(reqs, head, "word", "city")
 

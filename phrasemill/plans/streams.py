@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from phrasemill.operators import ranking as rk
 from phrasemill.operators.serving import LIST_HEAD_STOP
 from phrasemill.plans.keywords import listings, stop_words
-from phrasemill.plans.serving import weighted_ranking
+from phrasemill.plans.serving import city_words_head
 from phrasemill.sources.tables import table_path
 from phrasemill.sources.workspace import materialize, run_folder
 from phrasemill.streaming.ingest import stream_ingest
@@ -32,7 +32,6 @@ def streaming_weighted_city_keywords(spark: SparkSession, data_dir: str) -> Data
 def streaming_find_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-topics requests answered from a stream of the request log, each request once."""
     out = run_folder(spark, "streaming_find_keywords")
-    ranked = weighted_ranking(listings(spark, data_dir), stop_words(spark, data_dir))
-    head = rk.list_rows(ranked.where(F.col("rank") <= LIST_HEAD_STOP + 1), "city", "word")
+    head = city_words_head(listings(spark, data_dir), stop_words(spark, data_dir))
     stored_head = materialize(head, os.path.join(out, "city_words_head"))
     return stream_find_keywords(spark, table_path(data_dir, "lookup_requests"), stored_head, out)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-
+from pyspark.sql import functions as F
 
 from phrasemill.operators import ranking as rk
 from phrasemill.operators import serving as sv
@@ -92,3 +92,16 @@ def test_bags_and_maps(spark):
     assert rk.ordered_lists(ranked(spark, [("a", "x", 1.0), ("a", "y", 2.0)]), "city", "word", "w").first().w == ["y", "x"]
     assert rk.head(spark.createDataFrame([("a", p, "v") for p in range(9)], "city string, pos int, word string")).count() == 6
 
+
+
+def test_split_rank_equals_window_rank_on_hot_key(spark):
+    # One key holds most items, with many score ties and shared prefixes.
+    df = spark.range(6000).select(
+        F.when(F.col("id") < 5000, F.lit("hot")).otherwise((F.col("id") % 7).cast("string")).alias("city"),
+        F.concat(F.lit("w"), (F.col("id") * 7919 % 6000).cast("string")).alias("word"),
+        ((F.col("id") % 5) * 0.5).alias("score"),
+    )
+    split = {(r.city, r.word): r.rank for r in rk.rank_within(df, "city", "word").collect()}
+    plain = {(r.city, r.word): r.rank for r in rk.rank_window(df, "city", "word").collect()}
+    assert split == plain
+    assert sorted(v for (c, _), v in split.items() if c == "hot") == list(range(1, 5001))
