@@ -34,7 +34,15 @@ def rank_within(df: DataFrame, key: str, item: str, score: str = "score",
     and only a group, never a whole key, is ranked in one task.
     """
     cols = df.columns
-    grouped = df.select("*", F.substring(F.col(item), 1, prefix).alias("_grp"))
+    # The items move once, to the partition of their (key, score, group), and
+    # are checkpointed there: the histogram and the join back both read that
+    # saved copy, so the input is computed once and only the small histogram
+    # is shuffled again.
+    grouped = (
+        df.select("*", F.substring(F.col(item), 1, prefix).alias("_grp"))
+        .repartition(key, score, "_grp")
+        .checkpoint(eager=True)
+    )
     sizes = grouped.groupBy(key, score, "_grp").agg(F.count(F.lit(1)).alias("_size"))
     ahead = Window.partitionBy(key).orderBy(F.desc(score), F.asc("_grp")).rowsBetween(
         Window.unboundedPreceding, -1)
