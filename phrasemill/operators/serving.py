@@ -5,8 +5,8 @@
   sorted by key are skipped on lookup.
 * A document table holds one (city, events array) row per city key.
 
-Lookups are joins of the request log with these tables, never per-request
-driver loops. A popular key holds many requests but at most six list
+Lookups are joins of the request log with these tables, never loops over
+requests in one process. A popular key holds many requests but at most six list
 entries, and adaptive execution splits such a skewed join partition.
 """
 

@@ -281,14 +281,19 @@ FROM lookup_requests WHERE route = '/findcities' AND param IS NOT NULL"""
 # ---------------------------------------------------------------- ingest
 
 PAGES_CTE = """
-dec AS (
+valid AS (
   SELECT page_id, city_pos, page_no, fetched_at, body,
-         CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AS is_json
+         CASE WHEN json_valid(body) THEN body END AS vbody
   FROM response_pages),
+dec AS (
+  SELECT page_id, city_pos, page_no, fetched_at,
+         coalesce(json_type(vbody) = 'OBJECT', false) AS is_json,
+         CASE WHEN json_type(vbody) = 'OBJECT' THEN vbody END AS body
+  FROM valid),
 pages AS (
-  SELECT *, is_json AND list_contains(json_keys(body), 'problem') AS has_problem,
-         CASE WHEN is_json THEN TRY_CAST(json_extract(body, '$.meta.count') AS BIGINT) END AS meta_count,
-         CASE WHEN is_json AND json_type(body, '$.results') = 'ARRAY'
+  SELECT *, is_json AND coalesce(list_contains(json_keys(body), 'problem'), false) AS has_problem,
+         TRY_CAST(json_extract(body, '$.meta.count') AS BIGINT) AS meta_count,
+         CASE WHEN json_type(body, '$.results') = 'ARRAY'
               THEN CAST(json_array_length(body, '$.results') AS INTEGER) END AS n_results
   FROM dec),
 flags AS (

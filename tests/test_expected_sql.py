@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly the rows its SQL states.
+"""Every job with expected SQL returns exactly the rows its SQL states.
 
 The SQL runs in DuckDB over the same Parquet tables; rows are compared as
 multisets, floats rounded to six places.
@@ -12,7 +12,7 @@ import pytest
 
 from compare import diff, duck, duck_rows, spark_rows
 from phrasemill.plans import approx, ingest, keywords, serving, streams
-from phrasemill.plans.reference_sql import oracle_queries
+from phrasemill.plans.expected_sql import oracle_queries
 
 MODULES = (ingest, keywords, serving, streams, approx)
 SQL = oracle_queries()
@@ -32,3 +32,19 @@ def test_job_matches_sql(spark, data_root, folder, name):
     got = spark_rows(job(name)(spark, data_dir))
     want = duck_rows(duck(data_dir), SQL[name])
     assert got == want, diff(got, want)
+
+
+PAGE_JOBS = sorted(n for n in SQL if n in {
+    "page_decode", "good_pages", "explode_results", "flatten_listing", "ingest_listings",
+    "ingest_listings_carry_forward", "crawl_resume_points", "crawl_outcomes", "listing_csv_sink",
+    "listing_typed_scan", "strip_html",
+})
+
+
+@pytest.mark.parametrize("name", PAGE_JOBS)
+def test_page_jobs_match_sql_on_bad_bodies(spark, data_root, name):
+    # The largest folder holds cut-off and non-JSON bodies and every crawl ending.
+    data_dir = os.path.join(data_root, "sf0.1")
+    got = spark_rows(job(name)(spark, data_dir))
+    want = duck_rows(duck(data_dir), SQL[name])
+    assert got == want, diff(got, want)
