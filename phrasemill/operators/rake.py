@@ -118,18 +118,17 @@ def score_phrases(
     """
     data = df.select(*keys, F.col(text_col).alias("text")).where(F.col("text").isNotNull())
     ident = [*keys, "text"]
+    # Rows move once, by content id; the grouping by (id, keys, text) then
+    # needs no further exchange and runs as a hash aggregate, not a sort.
     texts = (
         data.select(
             "*",
             F.xxhash64(*ident).alias("_t1"),
             F.xxhash64(*reversed(ident)).alias("_t2"),
         )
-        .groupBy(*_ID)
-        .agg(
-            *[F.first(k).alias(k) for k in keys],
-            F.first("text").alias("text"),
-            F.count(F.lit(1)).alias("rows"),
-        )
+        .repartition(*_ID)
+        .groupBy(*_ID, *keys, "text")
+        .agg(F.count(F.lit(1)).alias("rows"))
     )
 
     # The key columns ride along on one row per text (the first phrase, then
