@@ -231,3 +231,34 @@ def crawl_outcomes(resume_points: DataFrame) -> DataFrame:
         F.sum("pages").cast("bigint").alias("pages"),
         F.sum("listings").cast("bigint").alias("listings"),
     )
+
+
+def page_retries(decoded: DataFrame) -> DataFrame:
+    """Pages received more than once: versions, the chosen one, and listings it lost.
+
+    One row per (city_pos, page_no) with at least two responses. The chosen
+    version is the one the ingest uses (latest fetched_at, then larger
+    page_id). lost_results is how many fewer listings it holds than the
+    fullest version (0 when a non-JSON or refused version is counted as
+    holding none).
+    """
+    n = F.coalesce(F.col("n_results"), F.lit(0))
+    return (
+        decoded.where(F.col("page_no") >= 0)
+        .groupBy("city_pos", "page_no")
+        .agg(
+            F.count(F.lit(1)).alias("versions"),
+            F.max(F.struct("fetched_at", "page_id", n.alias("n"))).alias("_chosen"),
+            F.max(n).alias("max_results"),
+        )
+        .where(F.col("versions") > 1)
+        .select(
+            "city_pos",
+            "page_no",
+            "versions",
+            F.col("_chosen.page_id").alias("chosen_page_id"),
+            F.col("_chosen.n").cast("int").alias("chosen_results"),
+            F.col("max_results").cast("int").alias("max_results"),
+            (F.col("max_results") - F.col("_chosen.n")).cast("int").alias("lost_results"),
+        )
+    )

@@ -157,3 +157,21 @@ def lookup_misses(requests: DataFrame, answered: DataFrame) -> DataFrame:
     cond = (reqs.route == answered.route) & (reqs.param == answered.key)
     missed = reqs.join(answered, cond, "left_anti")
     return missed.groupBy("route", "param").agg(F.count(F.lit(1)).alias("misses"))
+
+
+def request_volume(requests: DataFrame, answered: DataFrame) -> DataFrame:
+    """(route, day, requests, answered, missed) over the distinct request ids.
+
+    `day` is the UTC calendar day of requested_at, computed from the epoch so
+    it does not depend on the session time zone. A request is answered when
+    its param is a key of `answered` for its route.
+    """
+    reqs = requests.select("request_id", "route", "param", "requested_at").dropDuplicates(["request_id"])
+    hit = answered.select("route", F.col("key").alias("param"), F.lit(True).alias("_hit"))
+    day = F.date_from_unix_date(F.floor(F.unix_micros("requested_at") / F.lit(86400000000)).cast("int"))
+    joined = reqs.join(hit, ["route", "param"], "left").select("route", day.alias("day"), "_hit")
+    return joined.groupBy("route", "day").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count("_hit").alias("answered"),
+        F.sum(F.when(F.col("_hit").isNull(), 1).otherwise(0)).cast("bigint").alias("missed"),
+    )

@@ -255,7 +255,7 @@ FROM v GROUP BY event_id HAVING sum(copies) > 1"""
 # ---------------------------------------------------------------- lookups
 
 REQUESTS = """
-reqs AS (SELECT DISTINCT request_id, route, param FROM lookup_requests)"""
+reqs AS (SELECT DISTINCT request_id, route, param, requested_at FROM lookup_requests)"""
 
 FIND_KEYWORDS_SQL = WEIGHTED + f""", {REQUESTS}
 SELECT q.request_id, CAST(w.rank - 1 AS INTEGER) AS pos, w.word
@@ -466,6 +466,26 @@ WHERE NOT EXISTS (SELECT 1 FROM answered a WHERE a.route = q.route AND a.key = q
 GROUP BY route, param"""
 
 
+REQUEST_VOLUME_SQL = LOOKUP_MISSES_SQL.split("SELECT route, param, count(*) AS misses")[0] + """
+SELECT route, DATE '1970-01-01' + CAST(epoch_us(requested_at) // 86400000000 AS INTEGER) AS day,
+       count(*) AS requests,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM answered a WHERE a.route = q.route AND a.key = q.param)) AS answered,
+       count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM answered a WHERE a.route = q.route AND a.key = q.param)) AS missed
+FROM reqs q
+GROUP BY 1, 2"""
+
+
+PAGE_RETRIES_SQL = f"""WITH {PAGES_CTE},
+v AS (SELECT *, coalesce(n_results, 0) AS n,
+             row_number() OVER (PARTITION BY city_pos, page_no ORDER BY fetched_at DESC, page_id DESC) AS pick,
+             count(*) OVER (PARTITION BY city_pos, page_no) AS versions,
+             max(coalesce(n_results, 0)) OVER (PARTITION BY city_pos, page_no) AS max_results
+      FROM flags WHERE page_no >= 0)
+SELECT city_pos, page_no, versions, page_id AS chosen_page_id, CAST(n AS INTEGER) AS chosen_results,
+       CAST(max_results AS INTEGER) AS max_results, CAST(max_results - n AS INTEGER) AS lost_results
+FROM v WHERE pick = 1 AND versions > 1"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name -> DuckDB SQL over the table views."""
     return {
@@ -529,4 +549,6 @@ def oracle_queries() -> dict[str, str]:
         "pages_to_serving_index": PAGES_TO_SERVING_INDEX_SQL,
         "city_index_upsert": CITY_INDEX_UPSERT_SQL,
         "lookup_misses": LOOKUP_MISSES_SQL,
+        "request_volume": REQUEST_VOLUME_SQL,
+        "page_retries": PAGE_RETRIES_SQL,
     }

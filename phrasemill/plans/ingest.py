@@ -132,6 +132,11 @@ def crawl_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ig.crawl_outcomes(crawl_resume_points(spark, data_dir))
 
 
+def page_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages received more than once, the version the ingest keeps, and listings it lost."""
+    return ig.page_retries(pg.decode_pages(_pages(spark, data_dir)))
+
+
 def listing_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing ids written more than once: rows, distinct versions, distinct cities."""
     rows = read_table(spark, data_dir, "event_listings").select(*LISTING_COLUMNS)

@@ -155,10 +155,8 @@ def find_city_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return sv.answer_from_documents(reqs, _documents(spark, data_dir))
 
 
-def lookup_misses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Submitted cities and words that find nothing, counted per route and param."""
-    rows = listings(spark, data_dir)
-    stops = stop_words(spark, data_dir)
+def answered_keys(rows: DataFrame, stops: DataFrame) -> DataFrame:
+    """(route, key) for every key that has an answer on that route."""
     topic_keys = kw.weighted_occurrences(rows, stops).select(
         F.lit(ROUTE_TOPICS).alias("route"), F.col("city").alias("key")
     )
@@ -166,5 +164,16 @@ def lookup_misses(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(ROUTE_CITIES).alias("route"), F.col("word").alias("key")
     )
     doc_keys = city_keys(rows).select(F.lit(ROUTE_DOCUMENT).alias("route"), F.col("city").alias("key"))
-    answered = topic_keys.unionByName(city_word_keys).unionByName(doc_keys).distinct()
+    return topic_keys.unionByName(city_word_keys).unionByName(doc_keys).distinct()
+
+
+def lookup_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Submitted cities and words that find nothing, counted per route and param."""
+    answered = answered_keys(listings(spark, data_dir), stop_words(spark, data_dir))
     return sv.lookup_misses(_requests(spark, data_dir), answered)
+
+
+def request_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per route and UTC day: distinct requests, how many found an answer, how many missed."""
+    answered = answered_keys(listings(spark, data_dir), stop_words(spark, data_dir))
+    return sv.request_volume(_requests(spark, data_dir), answered)

@@ -142,3 +142,10 @@ def test_crawl_resume_points(cities, pages):
 def test_empty_input(spark):
     df = spark.createDataFrame([], "page_id bigint, city_pos bigint, page_no int, fetched_at timestamp, body string")
     assert ig.ingest_listings(df).count() == 0
+
+
+def test_page_retries(pages):
+    got = {(r.city_pos, r.page_no): (r.versions, r.chosen_page_id, r.chosen_results, r.lost_results)
+           for r in ig.page_retries(pg.decode_pages(pages)).collect()}
+    # Line 0's page 0 came back shorter on retry; line 6's tie goes to the larger page_id.
+    assert got == {(0, 0): (2, 2, 1, 1), (6, 0): (2, 14, 2, 0)}
