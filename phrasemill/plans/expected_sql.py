@@ -350,7 +350,8 @@ SELECT page_id, city_pos, page_no, is_json, has_problem,
        CASE WHEN is_json THEN json_extract_string(body, '$.problem') END AS problem, meta_count, n_results
 FROM pages"""
 GOOD_PAGES_SQL = f"""WITH {PAGES_CTE}
-SELECT page_id, city_pos, page_no, fetched_at FROM pages WHERE is_json AND NOT has_problem"""
+SELECT page_id, city_pos, page_no, CAST(fetched_at AS TIMESTAMP) AS fetched_at
+FROM pages WHERE is_json AND NOT has_problem"""
 EXPLODE_RESULTS_SQL = f"""WITH {PAGES_CTE}, {EXPLODED_CTE}
 SELECT page_id, pos, json_extract_string(el, '$.id') AS id, json_extract_string(el, '$.name') AS name,
        json_extract_string(el, '$.description') AS description,
