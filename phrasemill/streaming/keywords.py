@@ -1,48 +1,73 @@
 """Streaming weighted index: the city-to-words ranking kept current as listings land.
 
-Every arriving listing row counts, repeated rows included. Each micro-batch
-computes its rows' weighted word contributions per (city key, word) and
-stores them as partition (bucket, batch) of a contributions table, with
-dynamic partition overwrite: a replayed batch rewrites its own partition, so
-a restart counts no row twice. Then every city bucket the batch touched is
-re-ranked from all its stored contributions and rewritten in the index
-table. The result equals the batch ranking over all rows that arrived,
-whatever the arrival order or batching.
+Every arriving listing row counts, repeated rows included. The state is a
+totals table of (city, word, score) partitioned by (bucket, version): for
+each city bucket a micro-batch touches, it adds the batch's weighted word
+contributions to that bucket's latest totals from earlier batches and writes
+the sums as version `batch_id`, with dynamic partition overwrite. A replayed
+batch reads only versions before its own and rewrites its own version, so a
+restart counts no row twice. A batch reads the current totals of the buckets
+it touches, never the whole arrival history, so its cost follows the index
+size, not the number of batches so far. The touched buckets are then
+re-ranked and rewritten in the index table. Field weights are multiples of
+one half, so the running sums are exact and the result equals the batch
+ranking over all rows that arrived, whatever the arrival order or batching.
 """
 
 from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phrasemill.operators.keywords import weighted_occurrences
-from phrasemill.operators.ranking import ranked_scores
-from phrasemill.streaming.common import bucket_of, read_parquet_stream, replace_buckets, run_available
+from phrasemill.operators.ranking import rank_within
+from phrasemill.streaming.common import bucket_of, replace_buckets, read_parquet_stream, run_available
+
+
+def _latest_totals(spark: SparkSession, totals_path: str, touched: DataFrame, before: int) -> DataFrame | None:
+    """(bucket, city, word, score): the newest version before `before` of each touched bucket."""
+    try:
+        stored = spark.read.parquet(totals_path)
+    except AnalysisException:
+        return None
+    earlier = stored.where(F.col("version") < before).join(touched, "bucket", "left_semi")
+    # At most one row per bucket, so the join below stays a broadcast of a bounded table.
+    latest = earlier.groupBy("bucket").agg(F.max("version").alias("version"))
+    return earlier.join(F.broadcast(latest), ["bucket", "version"]).select("bucket", "city", "word", "score")
 
 
 def _apply_batch(batch: DataFrame, batch_id: int, stop_words: DataFrame, out_dir: str) -> None:
     spark = batch.sparkSession
-    contrib_path = os.path.join(out_dir, "contributions")
+    totals_path = os.path.join(out_dir, "totals")
     index_path = os.path.join(out_dir, "index")
     occ = weighted_occurrences(batch, stop_words)
     contrib = (
-        occ.groupBy("city", "word").agg(F.sum(F.col("n") * F.col("weight")).alias("score"))
-        .select("city", "word", "score", bucket_of("city").alias("bucket"), F.lit(batch_id).alias("batch"))
+        occ.groupBy("city", "word").agg(F.sum(F.col("n") * F.col("weight")).cast("double").alias("score"))
+        .select(bucket_of("city").alias("bucket"), "city", "word", "score")
         .checkpoint()
     )
     if contrib.isEmpty():
         return
+    touched = contrib.select("bucket").distinct()
+    prev = _latest_totals(spark, totals_path, touched, batch_id)
+    both = contrib if prev is None else contrib.unionByName(prev)
     (
-        contrib.write.mode("overwrite")
+        both.groupBy("bucket", "city", "word").agg(F.sum("score").alias("score"))
+        .withColumn("version", F.lit(batch_id))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket", "batch")
-        .parquet(contrib_path)
+        .partitionBy("bucket", "version")
+        .parquet(totals_path)
     )
-    touched = contrib.select("bucket").distinct()
-    history = spark.read.parquet(contrib_path).join(touched, "bucket", "left_semi")
-    ranked = ranked_scores(history, "city", "word", F.col("score"))
+    current = (
+        spark.read.parquet(totals_path).where(F.col("version") == batch_id)
+        .join(touched, "bucket", "left_semi")
+        .select("city", "word", "score")
+    )
+    ranked = rank_within(current, "city", "word")
     replace_buckets(ranked.select("city", "word", "score", "rank", bucket_of("city").alias("bucket")), index_path)
 
 
