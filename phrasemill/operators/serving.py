@@ -175,3 +175,34 @@ def request_volume(requests: DataFrame, answered: DataFrame) -> DataFrame:
         F.count("_hit").alias("answered"),
         F.sum(F.when(F.col("_hit").isNull(), 1).otherwise(0)).cast("bigint").alias("missed"),
     )
+
+
+def utc_week(ts: str = "requested_at"):
+    """Monday of the UTC calendar week of a timestamp, independent of the session time zone."""
+    day = F.floor(F.unix_micros(ts) / F.lit(86400000000)).cast("int")
+    # Day 0 (1970-01-01) was a Thursday, three days after a Monday.
+    return F.date_from_unix_date(day - F.pmod(day + F.lit(3), F.lit(7)))
+
+
+def topic_impressions(requests: DataFrame, lists: DataFrame, key: str, value: str,
+                      stop: int = LIST_HEAD_STOP) -> DataFrame:
+    """(week, value, impressions, keys): how often each value was shown, per UTC week.
+
+    `requests` are the logged requests of one route (request_id, param,
+    requested_at); each distinct request id whose param equals a list key
+    verbatim shows that key's list head. `impressions` counts the requests
+    that showed a value, `keys` the distinct requested keys that did.
+    Requests are counted per (week, param) before the join, so a key asked
+    for by a large share of the log becomes one row per week.
+    """
+    reqs = requests.select("request_id", "param", "requested_at").dropDuplicates(["request_id"])
+    asked = (
+        reqs.where(F.col("param").isNotNull())
+        .groupBy(utc_week("requested_at").alias("week"), F.col("param").alias("_probe"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    top = lists.where(F.col("pos").between(0, stop)).select(F.col(key).alias("_probe"), value)
+    return asked.join(top, "_probe").groupBy("week", value).agg(
+        F.sum("_n").alias("impressions"),
+        F.count(F.lit(1)).alias("keys"),
+    )

@@ -476,6 +476,15 @@ FROM reqs q
 GROUP BY 1, 2"""
 
 
+WEEKLY_TOPIC_IMPRESSIONS_SQL = WEIGHTED + f""", {REQUESTS},
+asked AS (
+  SELECT DATE '1970-01-01' + CAST(epoch_us(requested_at) // 86400000000 AS INTEGER) AS day, param
+  FROM reqs WHERE route = '/findevents' AND param IS NOT NULL)
+SELECT CAST(day - CAST(((day - DATE '1970-01-05') % 7 + 7) % 7 AS INTEGER) AS DATE) AS week, w.word,
+       count(*) AS impressions, count(DISTINCT a.param) AS cities
+FROM asked a JOIN wranked w ON w.city = a.param AND w.rank <= 6
+GROUP BY 1, 2"""
+
 PAGE_RETRIES_SQL = f"""WITH {PAGES_CTE},
 v AS (SELECT *, coalesce(n_results, 0) AS n,
              row_number() OVER (PARTITION BY city_pos, page_no ORDER BY fetched_at DESC, page_id DESC) AS pick,
@@ -552,4 +561,5 @@ def oracle_queries() -> dict[str, str]:
         "lookup_misses": LOOKUP_MISSES_SQL,
         "request_volume": REQUEST_VOLUME_SQL,
         "page_retries": PAGE_RETRIES_SQL,
+        "weekly_topic_impressions": WEEKLY_TOPIC_IMPRESSIONS_SQL,
     }

@@ -177,3 +177,10 @@ def request_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per route and UTC day: distinct requests, how many found an answer, how many missed."""
     answered = answered_keys(listings(spark, data_dir), stop_words(spark, data_dir))
     return sv.request_volume(_requests(spark, data_dir), answered)
+
+
+def weekly_topic_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC week and word: top-topics requests whose answer showed the word, and how many cities."""
+    reqs = _requests(spark, data_dir).where(F.col("route") == ROUTE_TOPICS)
+    shown = sv.topic_impressions(reqs, _city_words_head(spark, data_dir), "city", "word")
+    return shown.withColumnRenamed("keys", "cities")

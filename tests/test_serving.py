@@ -85,6 +85,27 @@ def test_lookups(spark):
                       ("/findevents", " RALEIGH27601"): 1, ("/findcities", "raleigh"): 1}
 
 
+def test_topic_impressions_per_utc_week(spark):
+    import datetime as dt
+    lists = spark.createDataFrame(
+        [("raleigh", p, f"w{p}") for p in range(8)] + [("durham", 0, "w0"), ("durham", 1, "tea")],
+        "city string, pos int, word string")
+    sunday_late = dt.datetime(2026, 9, 6, 23, 59, 59)  # Sunday, last second of the week of Aug 31
+    monday = dt.datetime(2026, 9, 7, 0, 0, 0)
+    # Made-up request log rows for the test: one logged twice, a null param,
+    # a key that is not in the lists and a case variant that matches nothing.
+    reqs = spark.createDataFrame(
+        [(1, "raleigh", sunday_late), (1, "raleigh", sunday_late), (2, "raleigh", monday),
+         (3, "durham", sunday_late), (4, None, monday), (5, "nowhere", monday), (6, "Raleigh", monday)],
+        "request_id bigint, param string, requested_at timestamp")
+    got = {(r.week, r.word): (r.impressions, r.keys)
+           for r in sv.topic_impressions(reqs, lists, "city", "word").collect()}
+    first, second = dt.date(2026, 8, 31), dt.date(2026, 9, 7)
+    want = {(first, "w0"): (2, 2), (first, "tea"): (1, 1)}
+    want.update({(first, f"w{p}"): (1, 1) for p in range(1, 6)})
+    want.update({(second, f"w{p}"): (1, 1) for p in range(6)})
+    assert got == want
+
 def test_bags_and_maps(spark):
     counts = spark.createDataFrame([("a", "y", 2), ("a", "x", 1)], "city string, word string, n bigint")
     assert rk.bags(counts, "city", "word", "words").first().words == ["x", "y", "y"]
