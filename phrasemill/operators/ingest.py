@@ -233,6 +233,22 @@ def crawl_outcomes(resume_points: DataFrame) -> DataFrame:
     )
 
 
+def stale_lines(cities: DataFrame, pages: DataFrame, as_of_micros: int | None, max_age_seconds: int) -> DataFrame:
+    """City lines due for a re-crawl: no response yet, or none newer than `max_age_seconds`.
+
+    (city_pos, city, state, last_fetched, idle_seconds): last_fetched is the
+    newest response of the line (null when it has none) and idle_seconds
+    the whole seconds from it to `as_of_micros` (microseconds since the
+    epoch; null when the line has no response). Responses
+    are reduced to one row per line before the join with the city file.
+    """
+    last = pages.groupBy("city_pos").agg(F.max("fetched_at").alias("last_fetched"))
+    idle = (F.lit(as_of_micros).cast("bigint") - F.unix_micros("last_fetched")) / F.lit(1000000)
+    lines = cities.select("city_pos", "city", "state").join(last, "city_pos", "left")
+    return lines.select(
+        "city_pos", "city", "state", "last_fetched", F.floor(idle).cast("bigint").alias("idle_seconds")
+    ).where(F.col("last_fetched").isNull() | (F.col("idle_seconds") >= max_age_seconds))
+
 def page_retries(decoded: DataFrame) -> DataFrame:
     """Pages received more than once: versions, the chosen one, and listings it lost.
 

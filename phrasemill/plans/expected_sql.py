@@ -485,6 +485,15 @@ SELECT CAST(day - CAST(((day - DATE '1970-01-05') % 7 + 7) % 7 AS INTEGER) AS DA
 FROM asked a JOIN wranked w ON w.city = a.param AND w.rank <= 6
 GROUP BY 1, 2"""
 
+STALE_CITY_LINES_SQL = """
+WITH last AS (SELECT city_pos, max(fetched_at) AS last_fetched FROM response_pages GROUP BY city_pos),
+as_of AS (SELECT max(fetched_at) AS t FROM response_pages),
+lines AS (
+  SELECT c.city_pos, c.city, c.state, l.last_fetched,
+         CAST(floor((epoch_us((SELECT t FROM as_of)) - epoch_us(l.last_fetched)) / 1000000) AS BIGINT) AS idle_seconds
+  FROM crawl_cities c LEFT JOIN last l ON l.city_pos = c.city_pos)
+SELECT * FROM lines WHERE last_fetched IS NULL OR idle_seconds >= 604800"""
+
 PAGE_RETRIES_SQL = f"""WITH {PAGES_CTE},
 v AS (SELECT *, coalesce(n_results, 0) AS n,
              row_number() OVER (PARTITION BY city_pos, page_no ORDER BY fetched_at DESC, page_id DESC) AS pick,
@@ -561,5 +570,6 @@ def oracle_queries() -> dict[str, str]:
         "lookup_misses": LOOKUP_MISSES_SQL,
         "request_volume": REQUEST_VOLUME_SQL,
         "page_retries": PAGE_RETRIES_SQL,
+        "stale_city_lines": STALE_CITY_LINES_SQL,
         "weekly_topic_impressions": WEEKLY_TOPIC_IMPRESSIONS_SQL,
     }

@@ -132,6 +132,17 @@ def crawl_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ig.crawl_outcomes(crawl_resume_points(spark, data_dir))
 
 
+# A city line whose newest response is at least this old is due for a re-crawl.
+RECRAWL_AFTER_SECONDS = 7 * 24 * 3600
+
+
+def stale_city_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """City lines to crawl again: never answered, or answered last a week or more before the newest response."""
+    pages = _pages(spark, data_dir).select("city_pos", "fetched_at")
+    # The reference time is one scalar aggregate of the response log.
+    as_of = pages.agg(F.max(F.unix_micros("fetched_at"))).first()[0]
+    return ig.stale_lines(read_table(spark, data_dir, "crawl_cities"), pages, as_of, RECRAWL_AFTER_SECONDS)
+
 def page_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages received more than once, the version the ingest keeps, and listings it lost."""
     return ig.page_retries(pg.decode_pages(_pages(spark, data_dir)))

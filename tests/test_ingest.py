@@ -6,6 +6,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from phrasemill.operators import ingest as ig
 from phrasemill.sources import pages as pg
@@ -149,3 +150,20 @@ def test_page_retries(pages):
            for r in ig.page_retries(pg.decode_pages(pages)).collect()}
     # Line 0's page 0 came back shorter on retry; line 6's tie goes to the larger page_id.
     assert got == {(0, 0): (2, 2, 1, 1), (6, 0): (2, 14, 2, 0)}
+
+
+def test_stale_lines_boundaries(spark):
+    week = 7 * 24 * 3600
+    now = dt.datetime(2026, 12, 1, 12, 0, 0)
+    cities = spark.createDataFrame(
+        [(0, "Raleigh", "NC"), (1, "Durham", "NC"), (2, "Cary", None), (3, "Apex", "NC")],
+        "city_pos bigint, city string, state string")
+    pages = spark.createDataFrame(
+        [(0, now), (0, now - dt.timedelta(days=30)),  # fresh: the newest response counts
+         (1, now - dt.timedelta(seconds=week)),  # exactly a week old: due
+         (2, now - dt.timedelta(seconds=week - 1)),  # one second short of a week: not due
+         (9, now - dt.timedelta(days=60))],  # a line the city file does not hold
+        "city_pos bigint, fetched_at timestamp")
+    as_of = pages.agg(F.max(F.unix_micros("fetched_at"))).first()[0]
+    got = {(r.city_pos, r.idle_seconds) for r in ig.stale_lines(cities, pages, as_of, week).collect()}
+    assert got == {(1, week), (3, None)}
