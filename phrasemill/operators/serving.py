@@ -152,11 +152,13 @@ def lookup_misses(requests: DataFrame, answered: DataFrame) -> DataFrame:
 
     `answered` holds (route, key) for every key that has an answer on that
     route. Requests are the distinct request ids; null params always miss.
+    Requests are counted per (route, param) before the join, so a param
+    asked for by a large share of the log is one row on the join.
     """
     reqs = requests.select("request_id", "route", "param").dropDuplicates(["request_id"])
-    cond = (reqs.route == answered.route) & (reqs.param == answered.key)
-    missed = reqs.join(answered, cond, "left_anti")
-    return missed.groupBy("route", "param").agg(F.count(F.lit(1)).alias("misses"))
+    asked = reqs.groupBy("route", "param").agg(F.count(F.lit(1)).alias("misses"))
+    cond = (asked.route == answered.route) & (asked.param == answered.key)
+    return asked.join(answered, cond, "left_anti")
 
 
 def request_volume(requests: DataFrame, answered: DataFrame) -> DataFrame:
@@ -164,16 +166,19 @@ def request_volume(requests: DataFrame, answered: DataFrame) -> DataFrame:
 
     `day` is the UTC calendar day of requested_at, computed from the epoch so
     it does not depend on the session time zone. A request is answered when
-    its param is a key of `answered` for its route.
+    its param is a key of `answered` for its route. Requests are counted per
+    (route, param, day) before the join, so a popular param is one row per
+    day on the join.
     """
     reqs = requests.select("request_id", "route", "param", "requested_at").dropDuplicates(["request_id"])
     hit = answered.select("route", F.col("key").alias("param"), F.lit(True).alias("_hit"))
     day = F.date_from_unix_date(F.floor(F.unix_micros("requested_at") / F.lit(86400000000)).cast("int"))
-    joined = reqs.join(hit, ["route", "param"], "left").select("route", day.alias("day"), "_hit")
+    asked = reqs.groupBy("route", "param", day.alias("day")).agg(F.count(F.lit(1)).alias("_n"))
+    joined = asked.join(hit, ["route", "param"], "left")
     return joined.groupBy("route", "day").agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.count("_hit").alias("answered"),
-        F.sum(F.when(F.col("_hit").isNull(), 1).otherwise(0)).cast("bigint").alias("missed"),
+        F.sum("_n").alias("requests"),
+        F.sum(F.when(F.col("_hit").isNotNull(), F.col("_n")).otherwise(0)).cast("bigint").alias("answered"),
+        F.sum(F.when(F.col("_hit").isNull(), F.col("_n")).otherwise(0)).cast("bigint").alias("missed"),
     )
 
 
