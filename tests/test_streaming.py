@@ -80,3 +80,22 @@ def test_streaming_lookups_answer_each_request_once(spark, scratch):
     spark.createDataFrame([reqs[0]], schema).coalesce(1).write.mode("append").parquet(watched)
     got = stream_find_keywords(spark, watched, head, out)
     assert sorted(map(tuple, got.collect())) == [(1, 0, "tea"), (1, 1, "yoga")]
+
+
+def test_latest_totals_take_the_newest_version_before_the_batch(spark, scratch):
+    path = os.path.join(scratch, "totals")
+    rows = [(1, 0, "raleigh", "tea", 1.0), (1, 2, "raleigh", "tea", 3.5), (1, 2, "raleigh", "yoga", 2.0),
+            (4, 1, "durham", "jazz", 1.5)]
+    df = spark.createDataFrame(rows, "bucket int, version int, city string, word string, score double")
+    df.write.partitionBy("bucket", "version").parquet(path)
+    touched = spark.createDataFrame([(1,)], "bucket int")
+
+    def latest(before):
+        got = stream_kw._latest_totals(spark, path, touched, before)
+        return sorted((r.city, r.word, r.score) for r in got.collect())
+
+    # A replay of batch 2 must see version 0, never its own earlier output.
+    assert latest(2) == [("raleigh", "tea", 1.0)]
+    assert latest(3) == [("raleigh", "tea", 3.5), ("raleigh", "yoga", 2.0)]
+    assert latest(0) == []
+    assert stream_kw._latest_totals(spark, os.path.join(scratch, "absent"), touched, 1) is None
