@@ -67,3 +67,35 @@ def test_documents_append_beside_old(spark, scratch):
     sv.write_documents(docs, path)
     assert sv.write_documents(docs, path, mode="append").count() == 2
     assert sv.write_documents(docs, path).count() == 1
+
+
+def test_topic_impressions_equal_a_per_request_count(spark, data_root):
+    import datetime as dt
+    from collections import Counter, defaultdict
+
+    from phrasemill.plans.serving import city_words_head
+
+    listings, stops = load(spark, data_root)
+    requests = spark.read.parquet(os.path.join(data_root, "odd", "lookup_requests.parquet"))
+    asked = requests.where(F.col("route") == "/findevents")
+    head = city_words_head(listings, stops)
+    got = {(r.week, r.word): (r.impressions, r.keys)
+           for r in sv.topic_impressions(asked, head, "city", "word").collect()}
+
+    # Every distinct request on its own: its Monday, then one impression per shown word.
+    shown = defaultdict(list)
+    for r in head.collect():
+        shown[r.city].append(r.word)
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    seen, hits, keys = set(), Counter(), defaultdict(set)
+    for r in asked.select("request_id", "param", F.unix_micros("requested_at").alias("us")).collect():
+        if r.request_id in seen or r.param is None:
+            continue
+        seen.add(r.request_id)
+        day = (epoch + dt.timedelta(microseconds=r.us)).date()
+        week = day - dt.timedelta(days=day.weekday())
+        for word in shown.get(r.param, []):
+            hits[(week, word)] += 1
+            keys[(week, word)].add(r.param)
+    assert got, "the odd tables hold answered top-topics requests"
+    assert got == {k: (n, len(keys[k])) for k, n in hits.items()}
