@@ -120,11 +120,15 @@ def upsert_keyed_lists(batch_lists: DataFrame, batch_keys: DataFrame, path: str,
 
 
 def requests_for(requests: DataFrame, route: str) -> DataFrame:
-    """Distinct logged requests of one route (a request logged twice is one)."""
+    """Distinct logged requests of one route (a request logged twice is one).
+
+    A request logged twice is two identical rows, so a hash aggregate over
+    the kept columns removes the copy, combining map-side before its shuffle.
+    """
     return (
         requests.where(F.col("route") == route)
         .select("request_id", "param")
-        .dropDuplicates(["request_id"])
+        .distinct()
     )
 
 
@@ -155,7 +159,7 @@ def lookup_misses(requests: DataFrame, answered: DataFrame) -> DataFrame:
     Requests are counted per (route, param) before the join, so a param
     asked for by a large share of the log is one row on the join.
     """
-    reqs = requests.select("request_id", "route", "param").dropDuplicates(["request_id"])
+    reqs = requests.select("request_id", "route", "param").distinct()
     asked = reqs.groupBy("route", "param").agg(F.count(F.lit(1)).alias("misses"))
     cond = (asked.route == answered.route) & (asked.param == answered.key)
     return asked.join(answered, cond, "left_anti")
@@ -170,7 +174,7 @@ def request_volume(requests: DataFrame, answered: DataFrame) -> DataFrame:
     (route, param, day) before the join, so a popular param is one row per
     day on the join.
     """
-    reqs = requests.select("request_id", "route", "param", "requested_at").dropDuplicates(["request_id"])
+    reqs = requests.select("request_id", "route", "param", "requested_at").distinct()
     hit = answered.select("route", F.col("key").alias("param"), F.lit(True).alias("_hit"))
     day = F.date_from_unix_date(F.floor(F.unix_micros("requested_at") / F.lit(86400000000)).cast("int"))
     asked = reqs.groupBy("route", "param", day.alias("day")).agg(F.count(F.lit(1)).alias("_n"))
@@ -200,7 +204,7 @@ def topic_impressions(requests: DataFrame, lists: DataFrame, key: str, value: st
     Requests are counted per (week, param) before the join, so a key asked
     for by a large share of the log becomes one row per week.
     """
-    reqs = requests.select("request_id", "param", "requested_at").dropDuplicates(["request_id"])
+    reqs = requests.select("request_id", "param", "requested_at").distinct()
     asked = (
         reqs.where(F.col("param").isNotNull())
         .groupBy(utc_week("requested_at").alias("week"), F.col("param").alias("_probe"))
