@@ -106,6 +106,23 @@ def test_topic_impressions_per_utc_week(spark):
     want.update({(second, f"w{p}"): (1, 1) for p in range(6)})
     assert got == want
 
+def test_request_volume_counts_a_hot_key_per_day(spark):
+    import datetime as dt
+    late = dt.datetime(2026, 10, 1, 23, 59, 59)
+    early = dt.datetime(2026, 10, 2, 0, 0, 0)
+    # Made-up request log rows for the test: one popular city asked for many
+    # times on two days, one request logged twice, a null param and a miss.
+    rows = [(i, late if i % 2 else early, "/findevents", "raleigh") for i in range(40)]
+    rows += [(0, early, "/findevents", "raleigh"), (50, early, "/findevents", None),
+             (51, late, "/findevents", "nowhere"), (52, late, "/findcities", "tea")]
+    reqs = spark.createDataFrame(rows, "request_id bigint, requested_at timestamp, route string, param string")
+    answered = spark.createDataFrame([("/findevents", "raleigh"), ("/findcities", "tea")], "route string, key string")
+    got = {(r.route, r.day): (r.requests, r.answered, r.missed)
+           for r in sv.request_volume(reqs, answered).collect()}
+    assert got == {("/findevents", dt.date(2026, 10, 1)): (21, 20, 1),
+                   ("/findevents", dt.date(2026, 10, 2)): (21, 20, 1),
+                   ("/findcities", dt.date(2026, 10, 1)): (1, 1, 0)}
+
 def test_bags_and_maps(spark):
     counts = spark.createDataFrame([("a", "y", 2), ("a", "x", 1)], "city string, word string, n bigint")
     assert rk.bags(counts, "city", "word", "words").first().words == ["x", "y", "y"]
