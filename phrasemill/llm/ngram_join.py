@@ -36,7 +36,7 @@ from phrasemill.sources.workspace import materialize, run_folder
 
 SHINGLE_WORDS = 5
 PERCENT = 80
-COUNTER_BITS = 22
+COUNTER_BITS = 20
 PARITY_WORDS = 16
 PARTNERS = 4
 BROADCAST_IDS = 1_000_000
@@ -66,7 +66,7 @@ def shingle_sets(texts: pa.Array, n: int = SHINGLE_WORDS) -> Iterator[np.ndarray
 
 
 def shingle_counts(docs: DataFrame) -> np.ndarray:
-    """How many documents' shingles fall into each of 2^22 slots, over all documents."""
+    """How many documents' shingles fall into each of 2^20 slots, over all documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << COUNTER_BITS, np.uint32)
@@ -208,8 +208,9 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     known = connected_components(links)
     open_ = members.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = open_.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    open_ = open_.join(mixed.where("low < high").select("token"), "token").join(facts, "node")
+    # Of two nodes, one was the partner of the other; larger groups hold pairs not compared yet.
+    mixed = open_.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
+    open_ = open_.join(mixed.where("low < high and n > 2").select("token"), "token").join(facts, "node")
     open_ = materialize(open_, f"{folder}/open")
     rest = _side(open_, "a", "token").join(_side(open_, "b", "token"), "token")
     rest = rest.where((F.col("node_a") < F.col("node_b")) & (F.col("component_a") != F.col("component_b")))
