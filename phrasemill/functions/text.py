@@ -18,7 +18,7 @@ _EDGE_WS = rf"^{_WS}+|{_WS}+\z"
 # skipped) and character entities are deleted. The possessive quantifiers
 # keep a long unclosed tag from exhausting the regex engine's stack.
 HTML_MARKUP = (
-    r"(?is)<(?:script|style)\b[^>]*>(.*?)</(?:script|style)\s*>"
+    r"""(?is)<(?:script|style)\b(?:"[^"]*"|'[^']*'|[^'">]++)*+>(.*?)</(?:script|style)\s*>"""
     r"|<!--.*?-->"
     r"""|<[!?/]?[a-z](?:"[^"]*"|'[^']*'|[^'">]++)*+>"""
     r"|&#?[a-z0-9]+;"

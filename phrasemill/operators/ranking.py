@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from phrasemill.sources.workspace import checkpoint_root
+
 
 def sum_by(df: DataFrame, keys: list[str], value, name: str) -> DataFrame:
     """groupBy(keys).sum(value) with map-side partial aggregation."""
@@ -34,6 +36,7 @@ def rank_within(df: DataFrame, key: str, item: str, score: str = "score",
     and only a group, never a whole key, is ranked in one task.
     """
     cols = df.columns
+    checkpoint_root(df.sparkSession)
     # The items move once, to the partition of their (key, score, group), and
     # are checkpointed there: the histogram and the join back both read that
     # saved copy, so the input is computed once and only the small histogram

@@ -4,7 +4,7 @@ Each city line asks for pages 0, 1, 2, ... of 200 listings until a page that
 is not a JSON object, has a `problem` key, or has no positive `meta.count`.
 The city lines are spread over Spark tasks with `mapInPandas`; each task
 runs its lines sequentially, as the API expects, with an optional delay
-between requests and a page cap per line.
+between requests. A line starts at its next_page, if the seeds have that column.
 
 `fetch(params) -> str` does the I/O and is the caller's: Spark may run a task
 twice, so it must be safe to repeat (a GET of a page is). Every response is
@@ -14,12 +14,14 @@ emitted, the stop page included, so refusals can be counted later.
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import json
 import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 PAGE_SIZE = 200
 PAGE_ROWS_SCHEMA = "city_pos bigint, page_no int, fetched_at timestamp, body string"
@@ -46,7 +48,6 @@ def paged_source(
     seeds: DataFrame,
     fetch: Callable[[dict], str],
     page_size: int = PAGE_SIZE,
-    max_pages: int = 1000,
     delay_seconds: float = 0.0,
 ) -> DataFrame:
     """(city_pos, page_no, fetched_at, body) for every page fetched for every seed line.
@@ -58,16 +59,17 @@ def paged_source(
 
     def crawl(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
             for row in batch.itertuples(index=False):
-                for page_no in range(max_pages):
+                for page_no in itertools.count(int(row.next_page)):
                     body = fetch(request_params(row.city, row.state, page_no, page_size))
-                    out.append((row.city_pos, page_no, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), body))
-                    if delay_seconds:
-                        time.sleep(delay_seconds)
+                    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+                    page = (row.city_pos, page_no, now, body)
+                    yield pd.DataFrame([page], columns=["city_pos", "page_no", "fetched_at", "body"])
                     if stops_crawl(body):
                         break
-            yield pd.DataFrame(out, columns=["city_pos", "page_no", "fetched_at", "body"])
+                    if delay_seconds:
+                        time.sleep(delay_seconds)
 
-    lines = seeds.select("city_pos", "city", "state").repartition("city_pos")
+    start = F.coalesce("next_page", F.lit(0)) if "next_page" in seeds.columns else F.lit(0)
+    lines = seeds.select("city_pos", "city", "state", start.alias("next_page")).repartition("city_pos")
     return lines.mapInPandas(crawl, PAGE_ROWS_SCHEMA)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField, StructType, StringType
 
-from phrasemill.sources.schemas import LISTING_COLUMNS, LISTING_SCHEMA, LISTING_TEXT_SCHEMA
+from phrasemill.sources.schemas import LISTING_COLUMNS, LISTING_SCHEMA
 
 WRITE_OPTIONS = {
     "header": "true",
@@ -41,11 +41,15 @@ CORRUPT_COLUMN = "_raw_line"
 
 
 def plain_number(c: Column) -> Column:
-    """A double as plain decimal text: Spark's own form unless it would use an exponent."""
+    """A double as plain decimal text: Spark's own digits, with the decimal point moved by the exponent."""
     text = c.cast("string")
-    dec = c.try_cast("decimal(38,18)").cast("string")
-    trimmed = F.regexp_replace(F.regexp_replace(dec, r"0+\z", ""), r"\.\z", ".0")
-    return F.when(text.contains("E") & dec.isNotNull(), trimmed).otherwise(text)
+    part = [F.regexp_extract(text, r"\A(-?)(\d)\.(\d+)E(-?\d+)\z", k) for k in range(1, 5)]
+    digits = F.concat(part[1], F.regexp_replace(part[2], r"0+\z", ""))
+    exponent = part[3].try_cast("int")
+    small = F.concat(part[0], F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    padded = F.rpad(digits, F.greatest(exponent + 2, F.length(digits)), F.lit("0"))
+    large = F.concat(part[0], F.substring(padded, F.lit(1), exponent + 1), F.lit("."), F.substring(padded, exponent + 2, F.length(padded)))
+    return F.when(exponent < 0, small).when(exponent >= 0, large).otherwise(text)
 
 
 def _as_text(df: DataFrame) -> DataFrame:
@@ -70,7 +74,7 @@ def listing_csv_scan(spark: SparkSession, path: str) -> DataFrame:
 
     Quoted fields are read whole; nothing is trimmed; an empty field is null.
     """
-    return spark.read.schema(LISTING_TEXT_SCHEMA).options(**READ_OPTIONS).csv(path)
+    return spark.read.options(**READ_OPTIONS).csv(path).select(*LISTING_COLUMNS)
 
 
 def listing_typed_scan(spark: SparkSession, path: str, work: str) -> tuple[DataFrame, DataFrame]:
@@ -81,7 +85,9 @@ def listing_typed_scan(spark: SparkSession, path: str, work: str) -> tuple[DataF
     parsed rows are saved once (`work`/parsed) because Spark can only tell
     malformed rows apart after the parse is materialised.
     """
-    schema = StructType([*LISTING_SCHEMA.fields, StructField(CORRUPT_COLUMN, StringType(), True)])
+    named = spark.read.options(**READ_OPTIONS).csv(path).columns
+    fields = [LISTING_SCHEMA[n] if n in LISTING_COLUMNS else StructField(n, StringType()) for n in named]
+    schema = StructType([*fields, StructField(CORRUPT_COLUMN, StringType(), True)])
     parsed = (
         spark.read.schema(schema)
         .options(**READ_OPTIONS, columnNameOfCorruptRecord=CORRUPT_COLUMN)

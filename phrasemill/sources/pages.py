@@ -16,9 +16,11 @@ PAGE_KEYS = ["page_id", "city_pos", "page_no", "fetched_at"]
 
 
 def _is_json_object(body: Column) -> Column:
-    # json_object_keys is null unless the text is a complete JSON object; it
-    # stops at the closing brace, so the end of the text is checked as well.
-    return F.json_object_keys(body).isNotNull() & body.rlike(r"\}[ \t\n\r]*\z")
+    # Spark's JSON functions ignore what follows the first value. Inside an
+    # array and inside an object, trailing text breaks at least one of the two.
+    in_array = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    in_object = F.size(F.json_object_keys(F.concat(F.lit('{"body":'), body, F.lit("}")))) == 1
+    return F.json_object_keys(body).isNotNull() & F.coalesce(in_array & in_object, F.lit(False))
 
 
 def decode_pages(pages: DataFrame, body_col: str = "body") -> DataFrame:

@@ -34,7 +34,6 @@ LISTING_FIELDS: list[tuple[str, object]] = [
 
 LISTING_COLUMNS: list[str] = [name for name, _ in LISTING_FIELDS]
 LISTING_SCHEMA = StructType([StructField(n, t, True) for n, t in LISTING_FIELDS])
-LISTING_TEXT_SCHEMA = StructType([StructField(n, StringType(), True) for n in LISTING_COLUMNS])
 NUMERIC_LISTING_COLUMNS: list[str] = [n for n, t in LISTING_FIELDS if not isinstance(t, StringType)]
 STRING_LISTING_COLUMNS: list[str] = [n for n, t in LISTING_FIELDS if isinstance(t, StringType)]
 

@@ -22,22 +22,33 @@ def read_parquet_stream(spark: SparkSession, path: str, max_files_per_trigger: i
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path):
+    if is_folder(spark, path):
         return reader.parquet(path)
     folder, name = os.path.split(path)
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is a folder, asked of the file system that Spark reads it with."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(target).isDirectory()
+
+
 def bucket_of(col: str, buckets: int = STATE_BUCKETS):
     """Hash bucket of a key column; state tables are partitioned by it."""
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
 def read_or_empty(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    """The table at `path`, or an empty frame with the columns of `like`."""
+    """The table at `path`, or an empty frame with the columns of `like` if nothing was written there yet.
+
+    Any other error, such as that of a damaged file, is raised.
+    """
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return spark.createDataFrame([], like.schema)
 
 
