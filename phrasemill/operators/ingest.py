@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from phrasemill.functions.text import clean_description, clean_text
-from phrasemill.sources.pages import decode_pages
+from phrasemill.sources.pages import decode_pages, exploded, has_key
 from phrasemill.sources.schemas import LISTING_COLUMNS
+from phrasemill.sources.workspace import materialize, run_folder
 
 GROUP_COLUMNS = ["group_id", "group_name", "group_desc", "group_lon", "group_lat", "group_urlname"]
 VENUE_COLUMNS = ["venue_id", "country", "city", "address", "location", "longitude", "lattitude"]
@@ -84,29 +85,21 @@ def flatten_listing(listing: Column) -> list[Column]:
     return [cols[c].alias(c) for c in LISTING_COLUMNS]
 
 
-def page_listings(decoded: DataFrame) -> DataFrame:
-    """Flattened listings of every good page, all versions: page_id, city_pos, page_no, pos, 16 columns."""
-    good = decoded.where(F.col("is_json") & ~F.col("has_problem"))
-    ex = good.select("page_id", "city_pos", "page_no", F.posexplode("results").alias("pos", "listing"))
-    return ex.select(
-        "page_id",
-        "city_pos",
-        "page_no",
-        F.col("pos").cast("int").alias("pos"),
-        *flatten_listing(F.col("listing")),
-        F.col("listing")["id"].isNotNull().alias("_has_id"),
-        F.col("listing")["name"].isNotNull().alias("_has_name"),
-        F.col("listing")["description"].isNotNull().alias("_has_description"),
-        F.col("listing")["group"].isNotNull().alias("_has_group"),
-        F.col("listing")["venue"].isNotNull().alias("_has_venue"),
-    )
+def page_listings(decoded: DataFrame, body_keys: bool = False) -> DataFrame:
+    """Flattened listings of every good page, all versions: page_id, city_pos, page_no, pos, 16 columns.
+
+    With body_keys, `keys` has the names that each listing's JSON object has.
+    """
+    rows = exploded(decoded, "page_id", "city_pos", "page_no", body_keys=body_keys)
+    keys = ["keys"] if body_keys else []
+    place = F.col("pos").cast("int").alias("pos")
+    return rows.select("page_id", "city_pos", "page_no", place, *flatten_listing(F.col("listing")), *keys)
 
 
-def _used_listings(pages: DataFrame) -> DataFrame:
-    decoded = decode_pages(pages)
-    used = crawl_runs(decoded).where("used").select(F.col("page_id").alias("_used_page"))
-    listings = page_listings(decoded)
-    return listings.join(used, listings.page_id == used._used_page, "left_semi")
+def _used_pages(pages: DataFrame) -> DataFrame:
+    """The decoded pages that a sequential crawl would have used; the others are dropped unparsed."""
+    used = crawl_runs(decode_pages(pages)).where("used").select("page_id")
+    return decode_pages(pages.join(used, "page_id", "left_semi"))
 
 
 def ingest_listings(pages: DataFrame) -> DataFrame:
@@ -115,7 +108,7 @@ def ingest_listings(pages: DataFrame) -> DataFrame:
     Key (city_pos, page_no, pos), then the 16 listing columns. Every listing of
     a used page stays, repeated listings included.
     """
-    return _used_listings(pages).select(*KEY_COLUMNS, *LISTING_COLUMNS)
+    return page_listings(_used_pages(pages)).select(*KEY_COLUMNS, *LISTING_COLUMNS)
 
 
 def ingest_listings_carry_forward(pages: DataFrame) -> DataFrame:
@@ -124,29 +117,25 @@ def ingest_listings_carry_forward(pages: DataFrame) -> DataFrame:
     Within one city_pos, in (page_no, pos) order, a listing without id, name
     or description takes the latest earlier value of that field; one without
     group (venue) takes all group (venue) columns of the latest earlier
-    listing that had one. Nothing carries across city lines.
+    listing that had one. A key whose value is null counts as present.
+    Nothing carries across city lines.
 
     The carry runs in two levels so that a city line with most of the
     listings is never one task: inside each page (at most a page of rows),
     and across pages on one summary row per page.
     """
-    rows = _used_listings(pages).select(
-        *KEY_COLUMNS,
-        *LISTING_COLUMNS,
-        "_has_id",
-        "_has_name",
-        "_has_description",
-        "_has_group",
-        "_has_venue",
-    )
-    carried = {
-        "event_id": F.when(F.col("_has_id"), F.col("event_id")),
-        "event_name": F.when(F.col("_has_name"), F.col("event_name")),
-        "description": F.when(F.col("_has_description"), F.col("description")),
-        "group": F.when(F.col("_has_group"), F.struct(*GROUP_COLUMNS)),
-        "venue": F.when(F.col("_has_venue"), F.struct(*VENUE_COLUMNS)),
+    rows = page_listings(_used_pages(pages), body_keys=True)
+    # A struct marks a present field, also one whose value is null.
+    fields = {
+        "id": ["event_id"],
+        "name": ["event_name"],
+        "description": ["description"],
+        "group": GROUP_COLUMNS,
+        "venue": VENUE_COLUMNS,
     }
+    carried = {k: F.when(has_key(k), F.struct(*columns)) for k, columns in fields.items()}
     vals = rows.select(*KEY_COLUMNS, *[v.alias(k) for k, v in carried.items()])
+    vals = materialize(vals, run_folder(pages.sparkSession, "carry-forward"))
 
     in_page = Window.partitionBy("city_pos", "page_no").orderBy("pos")
     earlier_in_page = in_page.rowsBetween(Window.unboundedPreceding, -1)
@@ -170,13 +159,7 @@ def ingest_listings_carry_forward(pages: DataFrame) -> DataFrame:
     joined = local.join(page_carry, ["city_pos", "page_no"], "left")
     filled = {k: F.coalesce(f"{k}_own", f"{k}_local", f"{k}_prev") for k in carried}
     out = joined.select(*KEY_COLUMNS, *[v.alias(k) for k, v in filled.items()])
-    flat = {
-        "event_id": F.col("event_id"),
-        "event_name": F.col("event_name"),
-        "description": F.col("description"),
-        **{c: F.col("group")[c] for c in GROUP_COLUMNS},
-        **{c: F.col("venue")[c] for c in VENUE_COLUMNS},
-    }
+    flat = {c: F.col(k)[c] for k, columns in fields.items() for c in columns}
     return out.select(*KEY_COLUMNS, *[flat[c].alias(c) for c in LISTING_COLUMNS])
 
 

@@ -19,8 +19,9 @@ The rule used here:
 6. One row per distinct candidate, ranked by score descending, then phrase
    ascending by code point.
 
-Plan shape: the input is reduced to distinct (keys, text) with a row count,
-keyed by a 128-bit content id, and hash-partitioned once on that id. Every
+Plan shape: the input is reduced to distinct (keys, text) with a row count by
+grouping on a 128-bit content id. Copies are combined where they are read, so a
+common text moves once per task, and rows move once, by that id. Every
 later step (phrase counts, word statistics, phrase scores, ranking) is
 partitioned by the same id, and the key columns ride along on one row per
 text instead of being joined back, so Spark adds no further exchange. A text is the natural unit of work: its statistics are
@@ -43,10 +44,6 @@ _TOKEN_SEPARATORS = r"[ \f\x0B]+"
 # token, since '|' is itself a break character.
 _MARK = "|"
 
-# Stop lists up to this size are inlined into the plan as a hash set; larger
-# ones are matched with a join instead.
-INLINE_STOP_WORDS_MAX = 20000
-
 _ID = ["_t1", "_t2"]
 
 
@@ -70,36 +67,6 @@ def candidate_phrases(text: Column, stop_words: list[str]) -> Column:
     return _phrases_from_marked(marked)
 
 
-def _stop_word_list(stop_words: DataFrame) -> list[str] | None:
-    """The stop words as a list when the list is small enough to inline."""
-    head = stop_words.select("word").limit(INLINE_STOP_WORDS_MAX + 1).collect()
-    if len(head) > INLINE_STOP_WORDS_MAX:
-        return None
-    return [r["word"] for r in head]
-
-
-def _phrases_by_join(texts: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """Candidate phrases with stop words matched by a join (large stop lists).
-
-    Returns _t1, _t2, _payload, ppos, phrase like the inlined path.
-    """
-    toks = texts.select(*_ID, "_payload", F.posexplode(_tokens(F.col("text"))).alias("tpos", "tok"))
-    stops = stop_words.select(F.col("word").alias("tok"), F.lit(True).alias("_stop"))
-    marked = toks.join(stops, "tok", "left").select(
-        *_ID,
-        "_payload",
-        "tpos",
-        F.when(F.col("_stop").isNotNull() | (F.col("tok") == "-"), F.lit(_MARK)).otherwise(F.col("tok")).alias("tok"),
-    )
-    rebuilt = marked.groupBy(*_ID).agg(
-        F.first("_payload").alias("_payload"),
-        F.array_sort(F.collect_list(F.struct("tpos", "tok"))).alias("ts"),
-    )
-    return rebuilt.select(
-        *_ID, "_payload", F.posexplode(_phrases_from_marked(F.col("ts.tok"))).alias("ppos", "phrase")
-    )
-
-
 def score_phrases(
     df: DataFrame,
     text_col: str,
@@ -117,31 +84,24 @@ def score_phrases(
     (null keeps all).
     """
     data = df.select(*keys, F.col(text_col).alias("text")).where(F.col("text").isNotNull())
-    ident = [*keys, "text"]
-    # Rows move once, by content id; the grouping by (id, keys, text) then
-    # needs no further exchange and runs as a hash aggregate, not a sort.
+    ident = [*keys, "text", *[F.col(k).isNull() for k in keys]]
+    # Grouping by the id alone combines repeated texts before rows move, and
+    # leaves them partitioned by the id that all later steps group by.
     texts = (
-        data.select(
-            "*",
-            F.xxhash64(*ident).alias("_t1"),
-            F.xxhash64(*reversed(ident)).alias("_t2"),
-        )
-        .repartition(*_ID)
-        .groupBy(*_ID, *keys, "text")
-        .agg(F.count(F.lit(1)).alias("rows"))
+        data.select("*", F.xxhash64(*ident).alias("_t1"), F.xxhash64(*reversed(ident)).alias("_t2"))
+        .groupBy(*_ID)
+        .agg(*[F.first(c).alias(c) for c in [*keys, "text"]], F.count(F.lit(1)).alias("rows"))
     )
 
     # The key columns ride along on one row per text (the first phrase, then
     # that phrase's first word) and are spread to every phrase of the text by
     # the ranking window, so no join is needed and nothing is shuffled again.
     payload = F.struct(*keys, "rows")
-    stops = _stop_word_list(stop_words)
-    if stops is not None:
-        phrases = texts.select(
-            *_ID, payload.alias("_payload"), F.posexplode(candidate_phrases(F.col("text"), stops)).alias("ppos", "phrase")
-        )
-    else:
-        phrases = _phrases_by_join(texts.select(*_ID, payload.alias("_payload"), "text"), stop_words)
+    # The stop list is a vocabulary file, whose size does not follow the data.
+    stops = [r["word"] for r in stop_words.select("word").collect()]
+    phrases = texts.select(
+        *_ID, payload.alias("_payload"), F.posexplode(candidate_phrases(F.col("text"), stops)).alias("ppos", "phrase")
+    )
     phrases = phrases.select(*_ID, "phrase", F.when(F.col("ppos") == 0, F.col("_payload")).alias("_payload"))
 
     # Distinct phrases with their multiplicity; a repeated phrase is scored once.

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from phrasemill.sources.workspace import checkpoint_root
+from phrasemill.sources.workspace import materialize, run_folder
 
 
 def sum_by(df: DataFrame, keys: list[str], value, name: str) -> DataFrame:
@@ -18,41 +18,31 @@ def sum_by(df: DataFrame, keys: list[str], value, name: str) -> DataFrame:
     return df.groupBy(*keys).agg(F.sum(value).alias(name))
 
 
-# Items of one key are ranked in groups of equal score and equal leading
-# characters; this many leading characters form a group.
-RANK_GROUP_PREFIX = 2
-
-
-def rank_within(df: DataFrame, key: str, item: str, score: str = "score",
-                prefix: int = RANK_GROUP_PREFIX) -> DataFrame:
+def rank_within(df: DataFrame, key: str, item: str, score: str = "score") -> DataFrame:
     """Adds `rank` (INT, from 1): score descending, then item ascending by code point.
 
-    `df` holds one row per (key, item). A plain window over `key` would put a
-    key's whole item list into one task; a key with a third of the data then
-    stalls the job. Instead the items of a key are split into groups of equal
-    score and equal first `prefix` characters. Since a prefix sorts like its
-    string, the groups are ordered the way the items are: a small histogram
-    of the groups gives each group the number of items ranked before it,
-    and only a group, never a whole key, is ranked in one task.
+    `df` holds one row per (key, item). A window over `key` would put a key's
+    whole item list into one task. Instead the rows are sorted over all
+    partitions by (key, score, item), so that a hot key spans many of them. A
+    row's place in its partition, less the place where its key starts there,
+    plus the key's rows in earlier partitions, is its rank. Only one row per
+    key and partition is grouped for that.
     """
     cols = df.columns
-    checkpoint_root(df.sparkSession)
-    # The items move once, to the partition of their (key, score, group), and
-    # are checkpointed there: the histogram and the join back both read that
-    # saved copy, so the input is computed once and only the small histogram
-    # is shuffled again.
-    grouped = (
-        df.select("*", F.substring(F.col(item), 1, prefix).alias("_grp"))
-        .repartition(key, score, "_grp")
-        .checkpoint(eager=True)
-    )
-    sizes = grouped.groupBy(key, score, "_grp").agg(F.count(F.lit(1)).alias("_size"))
-    ahead = Window.partitionBy(key).orderBy(F.desc(score), F.asc("_grp")).rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = sizes.select(key, score, "_grp", F.coalesce(F.sum("_size").over(ahead), F.lit(0)).alias("_ahead"))
-    joined = grouped.join(offsets, [key, score, "_grp"])
-    inside = Window.partitionBy(key, score, "_grp").orderBy(F.asc(item))
-    return joined.select(*cols, (F.col("_ahead") + F.row_number().over(inside)).cast("int").alias("rank"))
+    folder = run_folder(df.sparkSession, "ranking")
+    # Finding the sort's ranges reads the rows once more, so they are saved first.
+    rows = materialize(df, f"{folder}/rows")
+    order = [F.asc(key), F.desc(score), F.asc(item)]
+    placed = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = materialize(placed.select("*", F.monotonically_increasing_id().alias("_at")), f"{folder}/sorted")
+    # The upper bits of the id number the partition, the lower 33 the row in it.
+    placed = placed.withColumn("_part", F.shiftright("_at", 33))
+    runs = placed.groupBy(key, "_part").agg(F.min("_at").alias("_start"), F.count(F.lit(1)).alias("_size"))
+    earlier = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.coalesce(F.sum("_size").over(earlier), F.lit(0)) - F.col("_start") + 1
+    runs = runs.select(F.col(key).alias("_key"), F.col("_part").alias("_run"), shift.alias("_shift"))
+    joined = placed.join(runs, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_part") == F.col("_run")))
+    return joined.select(*cols, (F.col("_at") + F.col("_shift")).cast("int").alias("rank"))
 
 
 def rank_window(df: DataFrame, key: str, item: str, score: str = "score") -> DataFrame:

@@ -12,11 +12,13 @@ entries, and adaptive execution splits such a skewed join partition.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from phrasemill.operators.ranking import ordered_lists
+from phrasemill.operators.ranking import ordered_lists, reversed_list_rows
 
 LIST_HEAD_STOP = 5  # the dashboard shows list positions 0..5 inclusive
 UPSERT_BUCKETS = 32
@@ -68,6 +70,25 @@ def write_list_table(lists: DataFrame, path: str, key: str, value: str, mode: st
     return spark.read.parquet(path)
 
 
+def push_lists(ranked: DataFrame, path: str, key: str, item: str, push: int) -> DataFrame:
+    """Push each key's ranked items, best first, onto the head of its stored list.
+
+    Each push is a folder of its own with its number, so earlier ones are never
+    rewritten, and repeating a push changes nothing. Returns the whole lists.
+    """
+    reversed_list_rows(ranked, key, item).write.mode("overwrite").parquet(f"{path}/push={push}")
+    return read_pushed_lists(ranked.sparkSession, path, key, item)
+
+
+def read_pushed_lists(spark: SparkSession, path: str, key: str, item: str) -> DataFrame:
+    """(key, pos, item) over all pushes; the items of later pushes stand before those of earlier ones."""
+    stored = spark.read.parquet(path)
+    later = Window.partitionBy(key).orderBy(F.desc("push")).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = stored.groupBy(key, "push").agg(F.count(F.lit(1)).alias("_n"))
+    before = sizes.select(key, "push", F.coalesce(F.sum("_n").over(later), F.lit(0)).alias("_before"))
+    return stored.join(before, [key, "push"]).select(key, (F.col("pos") + F.col("_before")).cast("int").alias("pos"), item)
+
+
 def _bucket(key: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
@@ -145,6 +166,23 @@ def answer_from_lists(requests: DataFrame, lists: DataFrame, key: str, value: st
     return reqs.join(top, "_probe").select("request_id", F.col("pos").cast("int").alias("pos"), value)
 
 
+def list_heads(lists: DataFrame, key: str, value: str, stop: int = LIST_HEAD_STOP) -> DataFrame:
+    """(key, answer): the head of each list as an array."""
+    top = lists.where(F.col("pos").between(0, stop)).select(F.col(key).alias("key"), F.struct("pos", value).alias("entry"))
+    return top.groupBy("key").agg(F.array_sort(F.collect_list("entry"))[value].alias("answer"))
+
+
+def answer_log(requests: DataFrame, answers: dict[str, DataFrame]) -> DataFrame:
+    """(request_id, route, answer) of each distinct request on the routes in `answers`.
+
+    Each route has a table (key, answer); requests match its keys verbatim.
+    """
+    stored = [rows.select(F.lit(route).alias("route"), F.col("key").alias("param"), "answer") for route, rows in answers.items()]
+    asked = requests.where(F.col("route").isin(list(answers))).select("request_id", "route", "param").distinct()
+    found = asked.join(reduce(DataFrame.unionByName, stored), ["route", "param"], "left")
+    return found.select("request_id", "route", F.coalesce("answer", F.array().cast("array<string>")).alias("answer"))
+
+
 def answer_from_documents(requests: DataFrame, docs: DataFrame, key: str = "city") -> DataFrame:
     """(request_id, city, events): the document whose city equals the request's param."""
     reqs = requests.select("request_id", F.col("param").alias(key)).where(F.col(key).isNotNull())

@@ -1,9 +1,8 @@
 """Bounded-cost estimates for very large listing volumes.
 
-* Distinct counts per key use HyperLogLog (`approx_count_distinct`), whose
-  partial aggregates are fixed-size register arrays: no shuffle of distinct
-  (key, item) pairs. Keys whose estimate is small are then counted exactly,
-  which costs at most a few thousand pairs per such key.
+* Distinct counts per key use HyperLogLog sketches, fixed-size partial
+  aggregates: no shuffle of distinct (key, item) pairs. Small sets are counted
+  exactly by the sketch itself.
 * The top words per key keep exact scores but bound the ranking work: a rank
   filter with a literal limit plans as a partial per-partition top-k before
   the shuffle by key, so a key with a huge vocabulary ships only k rows per
@@ -15,29 +14,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the HyperLogLog estimate (registers: 2^14).
-DISTINCT_RSD = 0.01
-# Keys with estimates up to this size are counted exactly.
-EXACT_DISTINCT_MAX = 1000
-
-
-def distinct_estimate(pairs: DataFrame, key: str, item: str, name: str,
-                      rsd: float = DISTINCT_RSD, exact_max: int = EXACT_DISTINCT_MAX) -> DataFrame:
-    """(key, estimated number of distinct items) for every key of `pairs`.
-
-    Estimates come from HyperLogLog; a key whose estimate is at most
-    `exact_max` gets its exact count instead, so small keys are exact.
-    """
-    est = pairs.groupBy(key).agg(F.approx_count_distinct(item, rsd=rsd).alias("_approx"))
-    small = est.where(F.col("_approx") <= exact_max).select(key)
-    exact = (
-        pairs.join(small, key, "left_semi")
-        .select(key, item).distinct()
-        .groupBy(key).agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return est.join(exact, key, "left").select(
-        key, F.coalesce(F.col("_exact"), F.col("_approx")).cast("double").alias(name)
-    )
+# Base-2 logarithm of a sketch's registers; the error is about 1 %.
+SKETCH_BITS = 14
+
+
+def distinct_estimate(pairs: DataFrame, key: str, item: str, name: str) -> DataFrame:
+    """(key, estimated number of distinct items) for every key of `pairs`."""
+    sketch = F.hll_sketch_agg(item, F.lit(SKETCH_BITS))
+    return pairs.groupBy(key).agg(F.hll_sketch_estimate(sketch).cast("double").alias(name))
 
 
 def top_k(scores: DataFrame, key: str, item: str, score: str, k: int) -> DataFrame:

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phrasemill.operators import keywords as kw
 from phrasemill.operators import sketches as sk
 from phrasemill.plans.keywords import listings, stop_words
-from phrasemill.sources.workspace import materialize, run_folder
 
 TOP_WORDS = 10
 
@@ -25,12 +22,10 @@ def approx_city_top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_city_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of distinct topic words of every city key."""
     occ = kw.weighted_occurrences(listings(spark, data_dir), stop_words(spark, data_dir)).select("city", "word")
-    pairs = materialize(occ, os.path.join(run_folder(spark, "approx_city_vocabulary_size"), "pairs"))
-    return sk.distinct_estimate(pairs, "city", "word", "est_words")
+    return sk.distinct_estimate(occ, "city", "word", "est_words")
 
 
 def approx_keyword_city_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of distinct raw cities each word occurs in."""
     occ = kw.unweighted_occurrences(listings(spark, data_dir), stop_words(spark, data_dir)).select("word", "city")
-    pairs = materialize(occ, os.path.join(run_folder(spark, "approx_keyword_city_reach"), "pairs"))
-    return sk.distinct_estimate(pairs, "word", "city", "est_cities")
+    return sk.distinct_estimate(occ, "word", "city", "est_cities")

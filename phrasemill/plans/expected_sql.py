@@ -355,8 +355,8 @@ FROM pages WHERE is_json AND NOT has_problem"""
 EXPLODE_RESULTS_SQL = f"""WITH {PAGES_CTE}, {EXPLODED_CTE}
 SELECT page_id, pos, json_extract_string(el, '$.id') AS id, json_extract_string(el, '$.name') AS name,
        json_extract_string(el, '$.description') AS description,
-       coalesce(json_type(el, '$.group') = 'OBJECT', false) AS has_group,
-       coalesce(json_type(el, '$.venue') = 'OBJECT', false) AS has_venue
+       json_type(el, '$.group') IS NOT NULL AS has_group,
+       json_type(el, '$.venue') IS NOT NULL AS has_venue
 FROM els"""
 DROP_NON_ASCII_SQL = f"""WITH {PAGES_CTE}, {EXPLODED_CTE}
 SELECT page_id, pos, regexp_replace(json_extract_string(el, '$.name'), '[^\\x00-\\x7F]', '', 'g') AS name_ascii FROM els"""
@@ -393,16 +393,16 @@ INGEST_LISTINGS_CARRY_FORWARD_SQL = f"""WITH {INGEST_CTE},
 flags2 AS (
   SELECT i.*, json_type(u.el, '$.id') IS NOT NULL AS has_id, json_type(u.el, '$.name') IS NOT NULL AS has_name,
          json_type(u.el, '$.description') IS NOT NULL AS has_desc,
-         json_type(u.el, '$.group') = 'OBJECT' AS has_group, json_type(u.el, '$.venue') = 'OBJECT' AS has_venue
+         json_type(u.el, '$.group') IS NOT NULL AS has_group, json_type(u.el, '$.venue') IS NOT NULL AS has_venue
   FROM ingested i JOIN uels u USING (city_pos, page_no, pos)),
 carried AS (
   SELECT city_pos, page_no, pos,
-    coalesce(CASE WHEN has_id THEN event_id END,
-             last(CASE WHEN has_id THEN event_id END IGNORE NULLS) OVER w) AS event_id,
-    coalesce(CASE WHEN has_name THEN event_name END,
-             last(CASE WHEN has_name THEN event_name END IGNORE NULLS) OVER w) AS event_name,
-    coalesce(CASE WHEN has_desc THEN description END,
-             last(CASE WHEN has_desc THEN description END IGNORE NULLS) OVER w) AS description,
+    struct_extract(coalesce(CASE WHEN has_id THEN struct_pack(v := event_id) END,
+             last(CASE WHEN has_id THEN struct_pack(v := event_id) END IGNORE NULLS) OVER w), 'v') AS event_id,
+    struct_extract(coalesce(CASE WHEN has_name THEN struct_pack(v := event_name) END,
+             last(CASE WHEN has_name THEN struct_pack(v := event_name) END IGNORE NULLS) OVER w), 'v') AS event_name,
+    struct_extract(coalesce(CASE WHEN has_desc THEN struct_pack(v := description) END,
+             last(CASE WHEN has_desc THEN struct_pack(v := description) END IGNORE NULLS) OVER w), 'v') AS description,
     coalesce(CASE WHEN has_group THEN struct_pack({', '.join(_GROUP_COLS)}) END,
              last(CASE WHEN has_group THEN struct_pack({', '.join(_GROUP_COLS)}) END IGNORE NULLS) OVER w) AS g,
     coalesce(CASE WHEN has_venue THEN struct_pack({', '.join(_VENUE_COLS)}) END,

@@ -17,6 +17,7 @@ from phrasemill.functions.text import keep_word, normalize_city as normalize_cit
 from phrasemill.operators import keywords as kw
 from phrasemill.operators import ranking as rk
 from phrasemill.operators import serving as sv
+from phrasemill.operators.ingest import ingest_listings
 from phrasemill.operators.rake import score_phrases
 from phrasemill.sources.schemas import ANALYTICS_COLUMNS
 from phrasemill.sources.stoplist import stoplist_scan as scan_stop_lines
@@ -198,6 +199,17 @@ def list_sink_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     return sv.write_list_table(rows, path, "word", "city", mode="append")
 
 
+def list_sink_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The city rankings of the listing table, then those of a new crawl, pushed onto the heads of the stored lists."""
+    out = run_folder(spark, "list_sink_head")
+    path = os.path.join(out, "city_words")
+    crawl = materialize(ingest_listings(read_table(spark, data_dir, "response_pages")), os.path.join(out, "listings"))
+    for push, rows in enumerate([listings(spark, data_dir), crawl]):
+        ranked = rk.ranked_scores(kw.unweighted_occurrences(rows, stop_words(spark, data_dir)), "city", "word", "n")
+        lists = sv.push_lists(ranked, path, "city", "word", push)
+    return lists
+
+
 def keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both count maps of the single-machine job, nulls filled with ' ' first."""
     occ = kw.unweighted_occurrences(listings(spark, data_dir), stop_words(spark, data_dir), fill=True)
@@ -276,10 +288,6 @@ def document_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return sv.write_documents(sv.documents(keys, ranked), os.path.join(out, "documents"))
 
 
-def _weighted_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rk.list_rows(_weighted_ranking(spark, data_dir), "city", "word")
-
-
 def list_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first six words (pos 0..5) of every city key's weighted list."""
     occ = _weighted(spark, data_dir)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phrasemill.functions.text import normalize_city, normalize_word as normalize_word_col
@@ -21,7 +21,7 @@ from phrasemill.operators import serving as sv
 from phrasemill.plans.keywords import listings, stop_words
 from phrasemill.sources.schemas import LISTING_COLUMNS
 from phrasemill.sources.tables import read_table
-from phrasemill.sources.workspace import materialize, run_folder
+from phrasemill.sources.workspace import checkpoint_root, materialize, run_folder
 
 ROUTE_TOPICS = "/findevents"
 ROUTE_CITIES = "/findcities"
@@ -53,11 +53,13 @@ def build_serving_index(rows: DataFrame, stops: DataFrame, out_dir: str) -> Data
 
     Writes `word_cities` (word -> ranked cities), `city_words` (city key ->
     ranked words) and `documents` (one per city key, [] for keys without
-    words). Each ranking is computed once and the stored rankings feed the
-    sinks. Returns both list tables as (index, key, pos, value).
+    words). Each ranking is computed once, in a folder of its own, and feeds
+    the sinks from there, so `out_dir` may hold an earlier index. Returns both
+    list tables as (index, key, pos, value).
     """
-    by_word = materialize(keyword_ranking(rows, stops), os.path.join(out_dir, "_word_ranking"))
-    by_city = materialize(weighted_ranking(rows, stops), os.path.join(out_dir, "_city_ranking"))
+    scratch = run_folder(rows.sparkSession, "index-rankings")
+    by_word = materialize(keyword_ranking(rows, stops), os.path.join(scratch, "words"))
+    by_city = materialize(weighted_ranking(rows, stops), os.path.join(scratch, "cities"))
     word_cities = sv.write_list_table(rk.list_rows(by_word, "word", "city"), os.path.join(out_dir, "word_cities"),
                                       "word", "city")
     city_words = sv.write_list_table(rk.list_rows(by_city, "city", "word"), os.path.join(out_dir, "city_words"),
@@ -89,6 +91,29 @@ def pages_to_serving_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_serving_index(landed.select(*LISTING_COLUMNS), stop_words(spark, data_dir), out)
 
 
+def dashboard_refresh(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
+    """Replace the stored index by that of a new crawl and answer the request log from it.
+
+    The index lies in `index_dir`, by default the folder `dashboard` under the
+    session's checkpoint directory. Returns (request_id, route, answer): an
+    array of the first six list values, or all words of a city's document.
+    Requests that find nothing get an empty array.
+    """
+    place = index_dir or os.path.join(checkpoint_root(spark), "dashboard")
+    stops = stop_words(spark, data_dir)
+    build_serving_index(listings(spark, data_dir), stops, place)
+    run = run_folder(spark, "dashboard_refresh")
+    crawl = materialize(ig.ingest_listings(read_table(spark, data_dir, "response_pages")), os.path.join(run, "listings"))
+    build_serving_index(crawl.select(*LISTING_COLUMNS), stops, place)
+    answers = sv.answer_log(_requests(spark, data_dir), {
+        ROUTE_TOPICS: sv.list_heads(spark.read.parquet(os.path.join(place, "city_words")), "city", "word"),
+        ROUTE_CITIES: sv.list_heads(spark.read.parquet(os.path.join(place, "word_cities")), "word", "city"),
+        ROUTE_DOCUMENT: spark.read.parquet(os.path.join(place, "documents")).toDF("key", "answer"),
+    })
+    # Stored apart, so that the next refresh does not change these answers.
+    return materialize(answers, os.path.join(run, "answers"))
+
+
 def city_index_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge a newly ingested batch into the stored city-to-words list, per city key."""
     out = run_folder(spark, "city_index_upsert")
@@ -120,20 +145,29 @@ def city_words_head(rows: DataFrame, stops: DataFrame) -> DataFrame:
     return rk.list_rows(top, "city", "word")
 
 
-def _city_words_head(spark: SparkSession, data_dir: str) -> DataFrame:
-    return city_words_head(listings(spark, data_dir), stop_words(spark, data_dir))
+def _rows_asked_for(spark: SparkSession, data_dir: str, requests: DataFrame, probe: Column) -> DataFrame:
+    """The listings of requested cities; phrases of others need not be extracted."""
+    asked = requests.select(probe.alias("_asked")).distinct()
+    rows = listings(spark, data_dir)
+    return rows.join(asked, normalize_city("city") == F.col("_asked"), "left_semi")
+
+
+def _city_words_head(spark: SparkSession, data_dir: str, requests: DataFrame, probe: Column | None = None) -> DataFrame:
+    rows = _rows_asked_for(spark, data_dir, requests, F.col("param") if probe is None else probe)
+    return city_words_head(rows, stop_words(spark, data_dir))
 
 
 def find_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-topics requests answered with the first six words of the city's list, matched verbatim."""
     reqs = sv.requests_for(_requests(spark, data_dir), ROUTE_TOPICS)
-    return sv.answer_from_lists(reqs, _city_words_head(spark, data_dir), "city", "word")
+    return sv.answer_from_lists(reqs, _city_words_head(spark, data_dir, reqs), "city", "word")
 
 
 def find_keywords_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-topics requests with the submitted city normalised like the index keys."""
     reqs = sv.requests_for(_requests(spark, data_dir), ROUTE_TOPICS)
-    return sv.answer_from_lists(reqs, _city_words_head(spark, data_dir), "city", "word", normalize=normalize_city)
+    head = _city_words_head(spark, data_dir, reqs, normalize_city("param"))
+    return sv.answer_from_lists(reqs, head, "city", "word", normalize=normalize_city)
 
 
 def find_cities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,15 +178,15 @@ def find_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     return sv.answer_from_lists(reqs, head, "word", "city")
 
 
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = listings(spark, data_dir)
+def _documents(spark: SparkSession, data_dir: str, requests: DataFrame) -> DataFrame:
+    rows = _rows_asked_for(spark, data_dir, requests, F.col("param"))
     return sv.documents(city_keys(rows), weighted_ranking(rows, stop_words(spark, data_dir)))
 
 
 def find_city_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """City-page requests answered with the stored document of exactly that city."""
     reqs = sv.requests_for(_requests(spark, data_dir), ROUTE_DOCUMENT)
-    return sv.answer_from_documents(reqs, _documents(spark, data_dir))
+    return sv.answer_from_documents(reqs, _documents(spark, data_dir, reqs))
 
 
 def answered_keys(rows: DataFrame, stops: DataFrame) -> DataFrame:
@@ -182,5 +216,5 @@ def request_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_topic_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC week and word: top-topics requests whose answer showed the word, and how many cities."""
     reqs = _requests(spark, data_dir).where(F.col("route") == ROUTE_TOPICS)
-    shown = sv.topic_impressions(reqs, _city_words_head(spark, data_dir), "city", "word")
+    shown = sv.topic_impressions(reqs, _city_words_head(spark, data_dir, reqs), "city", "word")
     return shown.withColumnRenamed("keys", "cities")

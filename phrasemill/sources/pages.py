@@ -27,8 +27,8 @@ def decode_pages(pages: DataFrame, body_col: str = "body") -> DataFrame:
     """Page fields of every response: flags, `meta.count`, and parsed results.
 
     Adds is_json, has_problem (key presence, whatever the value), problem,
-    meta_count, n_results and `results` (the parsed listing structs) to the
-    page key columns. The stop flag of the sequential crawl is `is_stop`: a
+    meta_count, n_results, `results` (the parsed listing structs) and `result_keys` (the
+    names in each listing) to the page key columns. The stop flag of the sequential crawl is `is_stop`: a
     body that is not a JSON object, has a problem key, or has no positive
     meta.count ends the crawl of its city line.
     """
@@ -36,6 +36,8 @@ def decode_pages(pages: DataFrame, body_col: str = "body") -> DataFrame:
     keys = F.json_object_keys(body)
     is_json = _is_json_object(body)
     parsed = F.from_json(body, PAGE_SCHEMA)
+    listings = F.from_json(body, "results array<map<string, string>>")["results"]
+    result_keys = F.transform(listings, lambda listing: F.map_keys(listing))
     out = pages.select(
         *[c for c in PAGE_KEYS if c in pages.columns],
         is_json.alias("is_json"),
@@ -43,6 +45,7 @@ def decode_pages(pages: DataFrame, body_col: str = "body") -> DataFrame:
         F.when(is_json, parsed["problem"]).alias("problem"),
         F.when(is_json, parsed["meta"]["count"]).alias("meta_count"),
         F.when(is_json, parsed["results"]).alias("results"),
+        F.coalesce(result_keys, F.array().cast("array<array<string>>")).alias("result_keys"),
     )
     return out.select(
         "*",
@@ -76,27 +79,32 @@ def good_pages(pages: DataFrame) -> DataFrame:
     return d.where(d.is_json & ~d.has_problem).select("page_id", "city_pos", "page_no", "fetched_at")
 
 
-def explode_results(pages: DataFrame) -> DataFrame:
-    """One row per listing object of every good page: page_id, pos, listing.
+def exploded(decoded: DataFrame, *columns: str, body_keys: bool = False) -> DataFrame:
+    """One row per listing of every good page: the given columns, pos and the parsed `listing`.
 
-    `listing` is the parsed listing struct (id, name, description, group,
-    venue); a listing without a group or venue key has a null struct there.
+    With body_keys, `keys` has the names that the listing's JSON object has,
+    also those whose value is null. This parses the bodies once more.
     """
-    d = decode_pages(pages)
-    good = d.where(d.is_json & ~d.has_problem)
-    return good.select("page_id", "city_pos", "page_no", F.posexplode("results").alias("pos", "listing"))
+    good = decoded.where(F.col("is_json") & ~F.col("has_problem"))
+    if not body_keys:
+        return good.select(*columns, F.posexplode("results").alias("pos", "listing"))
+    both = good.select(*columns, F.posexplode(F.arrays_zip("results", "result_keys")).alias("pos", "both"))
+    return both.select(*columns, "pos", F.col("both.results").alias("listing"), F.col("both.result_keys").alias("keys"))
+
+
+def has_key(name: str) -> Column:
+    return F.coalesce(F.array_contains("keys", name), F.lit(False))
 
 
 def raw_results(pages: DataFrame) -> DataFrame:
-    """explode_results with the raw id, name and description and key flags."""
-    ex = explode_results(pages)
+    """The raw id, name and description of every listing, and whether it has a group and a venue key."""
     lst = F.col("listing")
-    return ex.select(
+    return exploded(decode_pages(pages), "page_id", body_keys=True).select(
         "page_id",
         F.col("pos").cast("int").alias("pos"),
         lst["id"].alias("id"),
         lst["name"].alias("name"),
         lst["description"].alias("description"),
-        lst["group"].isNotNull().alias("has_group"),
-        lst["venue"].isNotNull().alias("has_venue"),
+        has_key("group").alias("has_group"),
+        has_key("venue").alias("has_venue"),
     )

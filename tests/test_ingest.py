@@ -167,3 +167,16 @@ def test_stale_lines_boundaries(spark):
     as_of = pages.agg(F.max(F.unix_micros("fetched_at"))).first()[0]
     got = {(r.city_pos, r.idle_seconds) for r in ig.stale_lines(cities, pages, as_of, week).collect()}
     assert got == {(1, week), (3, None)}
+
+
+def test_a_key_with_a_null_value_is_present(spark):
+    # Made-up listings: the second has keys without values, the third lacks the keys.
+    bare = {"id": "e2", "name": None, "description": None, "group": None, "venue": None}
+    rows = [(1, 0, 0, T0, page([listing(1), bare, {"id": "e3"}]))]
+    pages = spark.createDataFrame(rows, "page_id bigint, city_pos bigint, page_no int, fetched_at timestamp, body string")
+    flags = [(r.has_group, r.has_venue) for r in pg.raw_results(pages).orderBy("pos").collect()]
+    assert flags == [(True, True), (True, True), (False, False)]
+    carried = ig.ingest_listings_carry_forward(pages).orderBy("pos").collect()
+    assert [r.event_name for r in carried] == ["Walk", None, None]
+    assert [r.group_name for r in carried] == ["Walkers", None, None]
+    assert [r.city for r in carried] == ["Raleigh", None, None]

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from phrasemill.operators import rake
 from phrasemill.operators.rake import score_phrases
 
 EXAMPLE = "Deep learning and deep neural networks. Learning is fun, deep learning!"
@@ -50,12 +49,17 @@ def test_breaks_and_separators(spark):
     assert got == {"alpha", "beta", "gamma", "delta", "e-mail", "x y z  w"}
 
 
-def test_stop_word_join_path_matches_inline(spark, monkeypatch):
+def test_a_long_stop_list_changes_nothing_for_words_it_does_not_add(spark):
     df = spark.createDataFrame([("x", EXAMPLE), ("y", "The cat and the hat. A cat")], "k string, text string")
-    inline = sorted(map(tuple, score_phrases(df, "text", ["k"], stops(spark)).collect()))
-    monkeypatch.setattr(rake, "INLINE_STOP_WORDS_MAX", 1)
-    joined = sorted(map(tuple, score_phrases(df, "text", ["k"], stops(spark)).collect()))
-    assert joined == inline
+    few = sorted(map(tuple, score_phrases(df, "text", ["k"], stops(spark)).collect()))
+    many = stops(spark).select("word").union(spark.range(25000).selectExpr("concat('unused', id)"))
+    assert sorted(map(tuple, score_phrases(df, "text", ["k"], many).collect())) == few
+
+
+def test_keys_with_nulls_in_different_places_stay_apart(spark):
+    df = spark.createDataFrame([("a", None, "red fox"), (None, "a", "red fox")], "k string, m string, text string")
+    got = {(r.k, r.m, r.phrase, r.rows) for r in score_phrases(df, "text", ["k", "m"], stops(spark)).collect()}
+    assert got == {("a", None, "red fox", 1), (None, "a", "red fox", 1)}
 
 
 def test_rank_is_total_and_dense(spark):
@@ -71,3 +75,5 @@ def test_plan_has_one_exchange_and_no_python(spark):
     plan = score_phrases(df, "text", ["k"], stops(spark))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
     assert "Python" not in plan
+    below = plan[plan.index("Exchange"):]
+    assert "partial_count" in below  # copies of a text are combined before rows move

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from phrasemill.operators import ranking as rk
 from phrasemill.operators import serving as sv
+from phrasemill.plans import serving as plans
 
 
 def ranked(spark, rows):
@@ -143,3 +144,31 @@ def test_split_rank_equals_window_rank_on_hot_key(spark):
     plain = {(r.city, r.word): r.rank for r in rk.rank_window(df, "city", "word").collect()}
     assert split == plain
     assert sorted(v for (c, _), v in split.items() if c == "hot") == list(range(1, 5001))
+
+
+def test_pushes_stand_before_earlier_ones_and_can_be_repeated(spark, scratch):
+    first = ranked(spark, [("a", "x", 2.0), ("a", "y", 1.0), ("b", "z", 1.0)])
+    second = ranked(spark, [("a", "x", 1.0), ("a", "w", 5.0)])
+    for push, rows in ((0, first), (1, second), (1, second)):
+        lists = sv.push_lists(rows, f"{scratch}/lists", "city", "word", push)
+    got = [tuple(r) for r in lists.orderBy("city", "pos").collect()]
+    assert got == [("a", 0, "x"), ("a", 1, "w"), ("a", 2, "y"), ("a", 3, "x"), ("b", 0, "z")]
+
+
+def test_a_second_build_replaces_the_index_in_place(spark, scratch):
+    columns = "event_name string, description string, group_name string, city string"
+    stops = spark.createDataFrame([("the",)], "word string")
+    for city in ("Oldtown", "Newtown"):
+        rows = spark.createDataFrame([("The pottery evening", None, "Clay club", city)], columns)
+        built = plans.build_serving_index(rows, stops, f"{scratch}/index")
+    assert {r.value for r in built.where("index = 'word_cities'").collect()} == {"Newtown"}
+    assert [r.city for r in spark.read.parquet(f"{scratch}/index/documents").collect()] == ["newtown"]
+    assert sorted(os.listdir(f"{scratch}/index")) == ["city_words", "documents", "word_cities"]
+
+
+def test_every_request_gets_an_answer(spark):
+    asked = [(1, "/a", "x"), (1, "/a", "x"), (2, "/a", "X"), (3, "/a", None), (4, "/b", "x")]
+    requests = spark.createDataFrame(asked, "request_id bigint, route string, param string")
+    lists = spark.createDataFrame([("x", p, f"v{p}") for p in range(8)], "city string, pos int, word string")
+    got = {r.request_id: r.answer for r in sv.answer_log(requests, {"/a": sv.list_heads(lists, "city", "word")}).collect()}
+    assert got == {1: ["v0", "v1", "v2", "v3", "v4", "v5"], 2: [], 3: []}
