@@ -26,10 +26,12 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phrasemill.llm.components import connected_components
+from phrasemill.llm.sieve import passes, sieve
 from phrasemill.llm.words import Words, mix, ngrams, pieces
 from phrasemill.sources.tables import read_table
 from phrasemill.sources.workspace import materialize, run_folder
@@ -127,6 +129,27 @@ def prefixes(docs: DataFrame, counts: np.ndarray, percent: int = PERCENT) -> Dat
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(found, schema)
 
 
+def prefix_members(nodes: DataFrame, shared: DataFrame) -> DataFrame:
+    """(token, node, place) for the prefix shingles of nodes that are in the table `shared`.
+
+    Most prefix shingles are in one node only. They are dropped where they are
+    read, so that the join moves few others.
+    """
+    bits = nodes.sparkSession.sparkContext.broadcast(sieve(shared))
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            length = pc.list_value_length(batch.column(1)).to_numpy()
+            token = batch.column(1).flatten().to_numpy()
+            place = np.arange(len(token)) - np.repeat(np.cumsum(length) - length, length)
+            keep = passes(bits.value, token.view(np.uint64))
+            columns = [token[keep], np.repeat(batch.column(0).to_numpy(), length)[keep], place[keep].astype(np.int32)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["token", "node", "place"])
+
+    tokens = nodes.select("node", "prefix").mapInArrow(kept, "token bigint, node bigint, place int")
+    return tokens.join(shared, "token").groupBy("token", "node").agg(F.min("place").alias("place"))
+
+
 def _can_link(percent: int) -> Column:
     """Length and suffix filter on columns size_a, size_b, parity_a, parity_b.
 
@@ -187,12 +210,11 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     folder = run_folder(docs.sparkSession, "ngram-join")
     rows = materialize(prefixes(docs, shingle_counts(docs), percent), f"{folder}/prefixes")
     nodes = rows.where("node is not null and doc_id is not null")
-    tokens = nodes.select("node", F.posexplode("prefix").alias("place", "token"))
+    tokens = nodes.select("node", F.explode("prefix").alias("token"))
 
     shared = tokens.groupBy("token").agg(F.min("node").alias("low"), F.max("node").alias("high"))
     shared = materialize(shared.where("low < high").select("token"), f"{folder}/shared")
-    members = tokens.join(shared, "token").groupBy("token", "node").agg(F.min("place").alias("place"))
-    members = materialize(members, f"{folder}/members")
+    members = materialize(prefix_members(nodes, shared), f"{folder}/members")
     nodes = nodes.join(members.select("node").distinct(), "node").groupBy("node").agg(
         F.min_by(F.struct("doc_id", "size", "parity"), "doc_id").alias("n")
     )

@@ -15,7 +15,6 @@ but the first (by doc_id) that holds it.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import ahocorasick
@@ -24,13 +23,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from phrasemill.llm.sieve import passes, sieve
 from phrasemill.llm.words import Words, covered, ngrams, pieces
 from phrasemill.sources.tables import read_table
 from phrasemill.sources.workspace import materialize, run_folder
 
 PASSAGE = 13
 GRAM = 4
-SIEVE_BITS = 27
 PHRASES_AT_ONCE = 20_000
 
 
@@ -56,28 +55,6 @@ def stretches(texts: pa.Array) -> Iterator[tuple[int, Words, np.ndarray, np.ndar
         yield at, words, words.text_of[first], first, length, grams[anchor[first]]
 
 
-def _sieve(anchors: DataFrame) -> np.ndarray:
-    """A bit for each slot of a table of fixed size that has a confirmed anchor.
-
-    It only saves sending most stretches whose anchor is in one document.
-    """
-
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        flags = np.zeros(1 << SIEVE_BITS, bool)
-        for batch in batches:
-            flags[batch.column(0).to_numpy().view(np.uint64) >> np.uint64(64 - SIEVE_BITS)] = True
-        yield pa.RecordBatch.from_arrays([pa.array([np.packbits(flags).tobytes()])], ["bits"])
-
-    def either(a: bytes, b: bytes) -> bytes:
-        return (np.frombuffer(a, np.uint8) | np.frombuffer(b, np.uint8)).tobytes()
-
-    marked = anchors.select("anchor").coalesce(16).mapInArrow(mark, "bits binary").rdd.map(lambda row: bytes(row[0]))
-    parts = marked.getNumPartitions()
-    if not parts:
-        return np.zeros(1 << (SIEVE_BITS - 3), np.uint8)
-    return np.frombuffer(marked.treeReduce(either, depth=max(1, math.ceil(math.log(parts, 4)))), np.uint8)
-
-
 def _first_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For phrases sorted by anchor, the first document of each passage in them."""
 
@@ -126,15 +103,15 @@ def repeats(docs: DataFrame) -> DataFrame:
     seen = texts.select("doc_id", "text").mapInArrow(anchors, "anchor bigint, doc_id bigint")
     seen = seen.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
     confirmed = materialize(seen.where("low < high").select("anchor"), f"{folder}/anchors")
-    sieve = spark.sparkContext.broadcast(_sieve(confirmed))
+    # It saves sending most stretches whose anchor is in one document.
+    shared = spark.sparkContext.broadcast(sieve(confirmed))
 
     def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = sieve.value
+        bits = shared.value
         for batch in batches:
             ids, rows = batch.column(0).to_numpy(), batch.column(1).to_numpy()
             for at, words, text, first, length, anchor in stretches(batch.column(2)):
-                slot = anchor >> np.uint64(64 - SIEVE_BITS)
-                kept = np.flatnonzero(bits[slot >> np.uint64(3)] >> (7 - (slot & np.uint64(7))).astype(np.uint8) & 1)
+                kept = np.flatnonzero(passes(bits, anchor))
                 joined = words.chars.tobytes().decode("utf-32-le")
                 opens, closes = words.start.tolist(), words.stop.tolist()
                 spans = zip(first[kept].tolist(), length[kept].tolist(), strict=True)
