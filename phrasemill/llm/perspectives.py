@@ -13,25 +13,30 @@ from pyspark.sql import functions as F
 from phrasemill.sources.tables import read_table
 
 PART_TURNS = 256
+LAST_PART = (1 << 63) - 1
 SYSTEM = "system"
 
 
 def rotate_perspectives(turns: DataFrame) -> DataFrame:
-    """(conv_id, part, speaker, n_turns, dialogue, mask), one row for each speaker of each part.
+    """(conv_id, part, speaker, n_turns, dialogue, mask), one row for each part and speaker of a conversation.
 
     turns has conv_id, turn, role and text; other columns are ignored. A part
     holds the turns of 256 consecutive numbers, so a conversation of any length
     is spread over many rows. dialogue is the rendered text, and mask lists the
-    [start, end) character ranges of the assistant's words and end marks.
+    [start, end) character ranges of the assistant's words and end marks in it.
+
+    Every speaker has a row for every part, also for those without a word of
+    theirs. A speaker's whole dialogue is that of the parts in ascending order,
+    joined by line feeds; each part's mask moves by what stands before it.
 
     Rows that are equal count once. Turns of equal number come by role and text,
-    those without a number last. Rows without a conversation are left out; a
+    those without a number last, in a part of their own. Rows without a conversation are left out; a
     null role is called unknown, a null text is empty. Marks inside a text are
     broken up by a space, so they can't pass for turns.
     """
     rows = turns.where("conv_id is not null").select(
         "conv_id",
-        F.coalesce(F.floor(F.col("turn") / PART_TURNS), F.lit(-1)).alias("part"),
+        F.coalesce(F.floor(F.col("turn") / PART_TURNS), F.lit(LAST_PART)).alias("part"),
         F.col("turn").isNull().alias("unnumbered"),
         "turn",
         F.coalesce("role", F.lit("unknown")).alias("role"),
@@ -39,8 +44,8 @@ def rotate_perspectives(turns: DataFrame) -> DataFrame:
     )
     order = F.struct("unnumbered", "turn", "role", "text")
     parts = rows.groupBy("conv_id", "part").agg(F.sort_array(F.collect_set(order)).alias("turns"))
-    speakers = F.filter(F.array_distinct("turns.role"), lambda role: role != SYSTEM)
-    views = parts.select("conv_id", "part", "turns", F.explode(speakers).alias("speaker"))
+    speakers = rows.where(F.col("role") != SYSTEM).select("conv_id", F.col("role").alias("speaker")).distinct()
+    views = parts.join(speakers, "conv_id")
 
     def head(turn: Column) -> Column:
         user = F.concat(F.lit("<|start|>user name="), turn["role"], F.lit("\n"))

@@ -157,6 +157,20 @@ def test_each_speaker_is_the_assistant_once(spark):
     assert own == {"ann": ["hi<|end|>"], "bob": ["< |end|><|end|>"], "cy": ["<|end|>"]}
 
 
+def test_parts_of_a_long_conversation_join_into_each_speakers_whole_dialogue(spark):
+    # Made-up chat turns: ann speaks once at the start, cy only in the turn without a number.
+    turns = [(-1, "system", "be kind"), (0, "ann", "hi"), *((k, "bob", f"word {k}") for k in range(1, 600)), (None, "cy", "bye")]
+    rows = spark.createDataFrame([(1, *t) for t in turns], "conv_id long, turn long, role string, text string")
+    found = sorted(perspectives.rotate_perspectives(rows).collect(), key=lambda r: r.part)
+    for speaker in ("ann", "bob", "cy"):
+        names = {speaker: "assistant", "system": "system"}
+        whole = "\n".join(f"<|start|>{names.get(role, f'user name={role}')}\n{text}<|end|>" for _, role, text in turns)
+        views = [r for r in found if r.speaker == speaker]
+        assert "\n".join(r.dialogue for r in views) == whole
+        own = [r.dialogue[a:b] for r in views for a, b in r.mask]
+        assert own == [f"{text}<|end|>" for _, role, text in turns if role == speaker]
+
+
 def test_classifiers_on_held_out_documents(spark, data_root):
     folder = f"{data_root}/sf0.01"
     labels = {r.doc_id: r for r in spark.read.parquet(f"{folder}/labels.parquet").collect()}
