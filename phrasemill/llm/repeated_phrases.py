@@ -1,23 +1,24 @@
-"""Removal of passages that repeat across documents, with Aho-Corasick automata.
+"""Removal of passages that repeat across documents.
 
 A passage is 13 consecutive words. Its words are removed from every document
 but the first (by doc_id) that holds it.
 
 1. Every passage has an anchor: the least hash among its 4-word grams. Equal
    passages have equal anchors. Anchors of at least two documents are confirmed.
-2. Stretches around confirmed anchors are taken from all documents. Equal
-   stretches become one phrase with its first document, however many there are.
-3. Phrases are dealt out by anchor. Each task compiles automata for its
-   passages, some thousand phrases at a time, and streams the phrases through
-   them, which finds the first document of every passage.
-4. Each document loses the words of passages with an earlier first document.
+2. For each passage with a confirmed anchor, the first and last document are
+   found. They are combined before they move, and dealt out by the whole
+   passage, so a short line that many documents hold between other words, or a
+   long one that they all share, never fills one task.
+3. Each document loses the words of passages with an earlier first document.
+
+Passages are told apart by a 64-bit hash. Among a billion different ones, the
+chance that any two share it is about 3 %.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,58 +31,21 @@ from phrasemill.sources.workspace import materialize, run_folder
 
 PASSAGE = 13
 GRAM = 4
-PHRASES_AT_ONCE = 20_000
 
 
-def stretches(texts: pa.Array) -> Iterator[tuple[int, Words, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each piece of the batch: its first row, its words, and for each run of passages with one
-    anchor: the text it is in, its first word, its number of words and the anchor's hash."""
-    for at, part in pieces(texts):
-        words = Words(part)
-        count = len(words.start) - PASSAGE + 1
-        if count <= 0:
-            continue
-        starts, found = ngrams(words, words.hashes(), GRAM)
-        grams = np.full(len(words.start) - GRAM + 1, np.iinfo(np.uint64).max)
-        grams[starts] = found
-        span = PASSAGE - GRAM + 1
-        anchor = np.arange(count) + np.lib.stride_tricks.sliding_window_view(grams, span).argmin(1)
-        inside = np.flatnonzero(words.text_of[:count] == words.text_of[PASSAGE - 1 :])
-        if not len(inside):
-            continue
-        new = np.append(True, (np.diff(anchor[inside]) != 0) | (np.diff(inside) != 1))
-        first = inside[new]
-        length = np.diff(np.append(np.flatnonzero(new), len(inside))) + PASSAGE - 1
-        yield at, words, words.text_of[first], first, length, grams[anchor[first]]
-
-
-def _first_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For phrases sorted by anchor, the first document of each passage in them."""
-
-    def located(rows: list[tuple[int, int, str, int]]) -> pa.RecordBatch:
-        automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
-        number: dict[str, int] = {}
-        texts = [tuple(number.setdefault(w, len(number)) for w in phrase.split(" ")) for _, _, phrase, _ in rows]
-        for (_, _, _, first), ids in zip(rows, texts, strict=True):
-            for k in range(len(ids) - PASSAGE + 1):
-                key = ids[k : k + PASSAGE]
-                if first < automaton.get(key, first + 1):
-                    automaton.add_word(key, first)
-        automaton.make_automaton()
-        firsts = [[first for _, first in automaton.iter(ids)] for ids in texts]
-        return pa.RecordBatch.from_arrays(
-            [pa.array([r[1] for r in rows], pa.int64()), pa.array(firsts, pa.list_(pa.int64()))], ["phrase_id", "firsts"]
-        )
-
-    held: list[tuple[int, int, str, int]] = []
-    for batch in batches:
-        for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            if len(held) >= PHRASES_AT_ONCE and row[0] != held[-1][0]:
-                yield located(held)
-                held = []
-            held.append(row)
-    if held:
-        yield located(held)
+def passage_anchors(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(index of the first word, anchor) of every passage, in the order of `ngrams`."""
+    count = len(hashes) - PASSAGE + 1
+    if count <= 0:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    starts, found = ngrams(words, hashes, GRAM)
+    grams = np.full(len(hashes) - GRAM + 1, np.iinfo(np.uint64).max)
+    grams[starts] = found
+    least = grams[:count].copy()
+    for k in range(1, PASSAGE - GRAM + 1):
+        np.minimum(least, grams[k : k + count], out=least)
+    whole = np.flatnonzero(words.text_of[:count] == words.text_of[PASSAGE - 1 :])
+    return whole, least[whole]
 
 
 def repeats(docs: DataFrame) -> DataFrame:
@@ -97,42 +61,41 @@ def repeats(docs: DataFrame) -> DataFrame:
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
-            for at, _, text, _, _, anchor in stretches(batch.column(1)):
-                yield pa.RecordBatch.from_arrays([pa.array(anchor.view(np.int64)), pa.array(ids[at + text])], ["anchor", "doc_id"])
+            for at, part in pieces(batch.column(1)):
+                words = Words(part)
+                starts, anchor = passage_anchors(words, words.hashes())
+                text = words.text_of[starts]
+                new = np.append(True, (np.diff(anchor) != 0) | (np.diff(text) != 0))[: len(starts)]
+                columns = [anchor[new].view(np.int64), ids[at + text[new]]]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "doc_id"])
+
+    def in_two_documents(rows: DataFrame, key: str) -> DataFrame:
+        ends = rows.groupBy(key).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+        return ends.where("first < last").select(key, "first")
 
     seen = texts.select("doc_id", "text").mapInArrow(anchors, "anchor bigint, doc_id bigint")
-    seen = seen.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    confirmed = materialize(seen.where("low < high").select("anchor"), f"{folder}/anchors")
-    # It saves sending most stretches whose anchor is in one document.
+    confirmed = materialize(in_two_documents(seen, "anchor").select("anchor"), f"{folder}/anchors")
+    # It saves sending most passages that are in one document.
     shared = spark.sparkContext.broadcast(sieve(confirmed))
 
-    def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = shared.value
         for batch in batches:
             ids, rows = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            for at, words, text, first, length, anchor in stretches(batch.column(2)):
-                kept = np.flatnonzero(passes(bits, anchor))
-                joined = words.chars.tobytes().decode("utf-32-le")
-                opens, closes = words.start.tolist(), words.stop.tolist()
-                spans = zip(first[kept].tolist(), length[kept].tolist(), strict=True)
-                found = [" ".join([joined[opens[k] : closes[k]] for k in range(a, a + n)]) for a, n in spans]
-                where = at + text[kept]
-                begin = first[kept] - words.first[text[kept]]
-                columns = [anchor[kept].view(np.int64), ids[where], rows[where], begin.astype(np.int32), found]
-                names = ["anchor", "doc_id", "row", "begin", "phrase"]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
-
-    schema = "anchor bigint, doc_id bigint, row bigint, begin int, phrase string"
-    found = texts.mapInArrow(phrases, schema).withColumn("phrase_id", F.xxhash64("phrase"))
-    found = materialize(found, f"{folder}/stretches")
-    distinct = found.groupBy("anchor", "phrase_id").agg(F.first("phrase").alias("phrase"), F.min("doc_id").alias("first"))
-    dealt = distinct.repartition("anchor").sortWithinPartitions("anchor")
-    firsts = materialize(dealt.mapInArrow(_first_documents, "phrase_id bigint, firsts array<bigint>"), f"{folder}/firsts")
-
-    places = found.select("phrase_id", "doc_id", "row", "begin").join(firsts, "phrase_id")
-    late = F.transform("firsts", lambda first, k: F.when(first < F.col("doc_id"), F.col("begin") + k))
-    places = places.select("row", F.explode(F.array_compact(late)).alias("start"))
-    return places.groupBy("row").agg(F.collect_set("start").alias("starts"))
+            for at, part in pieces(batch.column(2)):
+                words = Words(part)
+                hashes = words.hashes()
+                kept = passes(bits, passage_anchors(words, hashes)[1])
+                starts, passage = (x[kept] for x in ngrams(words, hashes, PASSAGE))
+                text = words.text_of[starts]
+                begin = (starts - words.first[text]).astype(np.int32)
+                columns = [passage.view(np.int64), ids[at + text], rows[at + text], begin]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["passage", "doc_id", "row", "begin"])
+
+    found = texts.mapInArrow(passages, "passage bigint, doc_id bigint, row bigint, begin int")
+    firsts = materialize(in_two_documents(found, "passage"), f"{folder}/firsts")
+    late = found.join(firsts, "passage").where("first < doc_id")
+    return late.groupBy("row").agg(F.collect_set("begin").alias("starts"))
 
 
 def row_key() -> Column:

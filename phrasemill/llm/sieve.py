@@ -7,36 +7,26 @@ shuffling rows that a join would drop anyway.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 SIEVE_BITS = 27
 
 
 def sieve(hashes: DataFrame) -> np.ndarray:
-    """The bits for the hashes in the only column of a table."""
-
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.zeros(1 << (SIEVE_BITS - 3), np.uint8)
-        for batch in batches:
-            slot = batch.column(0).to_numpy().view(np.uint64) >> np.uint64(64 - SIEVE_BITS)
-            np.bitwise_or.at(bits, (slot >> np.uint64(3)).astype(np.int64), np.uint8(128) >> (slot & np.uint64(7)).astype(np.uint8))
-        yield pa.RecordBatch.from_arrays([pa.array([bits.tobytes()])], ["bits"])
-
-    def either(a: bytes, b: bytes) -> bytes:
-        return (np.frombuffer(a, np.uint8) | np.frombuffer(b, np.uint8)).tobytes()
-
-    marked = hashes.coalesce(16).mapInArrow(mark, "bits binary").rdd.map(lambda row: bytes(row[0]))
-    if not marked.getNumPartitions():
-        return np.zeros(1 << (SIEVE_BITS - 3), np.uint8)
-    # At most 16 tables are joined in one task, one at a time, and the driver gets a single one.
-    return np.frombuffer(marked.repartition(1).reduce(either), np.uint8)
+    """The bits for the hashes in the only column of a table, 64 in each number."""
+    slot = F.shiftrightunsigned(hashes.columns[0], 64 - SIEVE_BITS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), slot.bitwiseAND(63).cast("int"))
+    cells = hashes.select(F.shiftright(slot, 6).cast("int").alias("cell"), bit.alias("bit"))
+    # The driver gets at most one row for each number of the table.
+    found = cells.groupBy("cell").agg(F.bit_or("bit").alias("bits")).toArrow()
+    bits = np.zeros(1 << (SIEVE_BITS - 6), np.uint64)
+    bits[found.column("cell").to_numpy()] = found.column("bits").to_numpy().view(np.uint64)
+    return bits
 
 
 def passes(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Whether each unsigned hash may be in the set."""
     slot = hashes >> np.uint64(64 - SIEVE_BITS)
-    return (bits[slot >> np.uint64(3)] >> (7 - (slot & np.uint64(7))).astype(np.uint8) & 1).astype(bool)
+    return (bits[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)

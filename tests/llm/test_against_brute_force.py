@@ -7,6 +7,7 @@ import itertools
 import os
 import random
 import re
+import tempfile
 import zlib
 
 import numpy as np
@@ -80,6 +81,33 @@ def test_repeated_passages_go_from_all_but_the_first_document(docs, texts):
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in found} == expected
 
 
+def test_a_short_line_in_all_documents_never_fills_one_task(spark, scratch, monkeypatch):
+    line = " ".join(f"line{k}" for k in range(12))
+    rows = [(i, " ".join([*(f"a{i}x{k}" for k in range(12)), line, *(f"b{i}x{k}" for k in range(12))])) for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+    plain = type(docs).mapInArrow
+
+    def counted(frame, function, schema):
+        def count(batches):
+            batches = list(batches)
+            n = sum(batch.num_rows for batch in batches)
+            yield from function(iter(batches))
+            with open(tempfile.mkstemp(dir=scratch)[1], "w") as f:
+                f.write(str(n))
+
+        return plain(frame, count, schema)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", counted)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = repeated_phrases.without_repeats(docs).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(found) == 2000 and not any(r.n_removed for r in found)
+    most = max(int(open(f"{scratch}/{name}").read()) for name in os.listdir(scratch))
+    assert most <= 2 * len(rows) / 8
+
+
 def test_benchmark_hits_equal_a_window_search(spark, docs, texts):
     items = [(1, texts[3][1]), (2, "one"), (3, None), (4, texts[8][1]), (4, texts[9][1]), (None, texts[10][1]), (5, "!")]
     split = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
