@@ -67,6 +67,15 @@ def shingle_sets(texts: pa.Array, n: int = SHINGLE_WORDS) -> Iterator[np.ndarray
                 yield total
 
 
+def set_hash(own: np.ndarray) -> int | None:
+    """A signed 64-bit hash of a set of shingles; None for an empty set."""
+    if not len(own):
+        return None
+    with np.errstate(over="ignore"):
+        whole = mix(np.array([mix(own).sum(dtype=np.uint64) + np.uint64(len(own))]))
+    return int(whole.view(np.int64)[0])
+
+
 def shingle_counts(docs: DataFrame) -> np.ndarray:
     """How many documents' shingles fall into each of 2^20 slots, over all documents."""
 
@@ -108,9 +117,7 @@ def prefixes(docs: DataFrame, counts: np.ndarray, percent: int = PERCENT) -> Dat
                 part = mix(own) & np.uint64(64 * PARITY_WORDS - 1)
                 odd = np.bincount(part.astype(np.int64), minlength=64 * PARITY_WORDS) & 1
                 parities.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
-                with np.errstate(over="ignore"):
-                    whole = mix(np.array([mix(own).sum(dtype=np.uint64) + np.uint64(n)]))
-                nodes.append(int(whole.view(np.int64)[0]) if n else None)
+                nodes.append(set_hash(own))
                 sizes.append(n)
                 lengths.append(lengths[-1] + keep)
             parity = np.concatenate([np.zeros(0, np.int64), *parities])
@@ -177,8 +184,11 @@ def linked_pairs(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, folder: st
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [own.tobytes() for own in shingle_sets(batch.column(1))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["node", "own"])
+            # Another text under the same doc_id has another set.
+            both = zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1)), strict=True)
+            sets = [(node, own.tobytes()) for node, own in both if set_hash(own) == node]
+            columns = [pa.array([node for node, _ in sets], pa.int64()), pa.array([own for _, own in sets], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["node", "own"])
 
     texts = docs.select("doc_id", "text").join(F.broadcast(ids) if few else ids, "doc_id").select("node", "text")
     sets = materialize(texts.mapInArrow(whole, "node bigint, own binary"), f"{folder}/sets")
@@ -198,6 +208,10 @@ def linked_pairs(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, folder: st
     return materialize(met.where(similar("own_a", "own_b")).select("a", "b"), f"{folder}/links")
 
 
+def _node(texts: pa.Array) -> pa.Array:
+    return pa.array([set_hash(own) for own in shingle_sets(texts)], pa.int64())
+
+
 def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every document.
 
@@ -207,6 +221,11 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     Rows that repeat a doc_id each get a row; those without one stay alone
     unless their text links them to others.
     """
+    return _grouped(docs, percent).select("doc_id", "n_shingles", "component_id")
+
+
+def _grouped(docs: DataFrame, percent: int) -> DataFrame:
+    """The columns of `similar_groups` and each document's node."""
     folder = run_folder(docs.sparkSession, "ngram-join")
     rows = materialize(prefixes(docs, shingle_counts(docs), percent), f"{folder}/prefixes")
     nodes = rows.where("node is not null and doc_id is not null")
@@ -247,17 +266,19 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     group = group.withColumn("component", F.coalesce("component", "node"))
     least = group.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("least"))
     return group.join(least, "component", "left").select(
-        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("least", "doc_id").alias("component_id")
+        "doc_id", "node", F.col("size").alias("n_shingles"), F.coalesce("least", "doc_id").alias("component_id")
     )
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     """The documents, with all their columns, that have the smallest id of their group of near copies.
 
-    Documents without an id are kept.
+    Documents without an id are kept. Of texts that share an id, only those
+    with a near copy of smaller id go.
     """
-    extra = similar_groups(docs).where("component_id < doc_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    extra = _grouped(docs, PERCENT).where("component_id < doc_id").select("doc_id", "node")
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.arrow_udf(_node, "bigint")("text").alias("node"))
+    return rows.join(extra, ["doc_id", "node"], "left_anti").select("row.*")
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,6 +69,17 @@ def test_near_copies_equal_all_pairs(docs, texts):
     assert found == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
+def test_texts_that_share_an_id_are_told_apart(spark):
+    rows = []
+    for i in range(0, 40, 2):
+        text, other = (" ".join(f"{kind}{i}x{k}" for k in range(60)) for kind in "ab")
+        rows += [(i, text, "keep", 0), (i + 1, other, "keep", 0), (i + 1, f"{text} more", "drop", 0), (i + 1, None, "keep", 0)]
+    docs = spark.createDataFrame(rows, DOCS)
+    kept = ngram_join.keep_one_of_each_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(str, kept.collect())) == sorted(str(r) for r in docs.collect() if r.score == "keep")
+
+
 def test_repeated_passages_go_from_all_but_the_first_document(docs, texts):
     seen, expected = {}, {}
     for i, t in sorted(texts):
