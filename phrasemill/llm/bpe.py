@@ -12,18 +12,24 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from phrasemill.llm.memo import Memo
+from phrasemill.llm.words import pieces as slices
 from phrasemill.sources.tables import read_table
 
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
-CACHED_PIECES = 500_000
+CACHED_PIECES = 150_000
+CACHED_PAIRS = 300_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -50,16 +56,17 @@ class Bpe:
             pair = (ids[left], ids[right])
             self.merges.setdefault(pair, rank)
             made.setdefault(ids[left + right], (rank, *pair))
-        self.right_edge = {t: self._edge(t, made, 2) for t in self.bytes_of}
-        self.left_edge = {t: self._edge(t, made, 1) for t in self.bytes_of}
+        self.right_edge = Memo(lambda t: self._edge(t, made, 2), len(self.bytes_of))
+        self.left_edge = Memo(lambda t: self._edge(t, made, 1), len(self.bytes_of))
         self.automaton = ahocorasick.Automaton()
         for token, text in self.bytes_of.items():
             if len(text) == 1 or token in made:
                 self.automaton.add_word(text.decode("latin-1"), (token, len(text)))
         self.automaton.make_automaton()
         self.bytes_of |= {v: k.encode() for k, v in self.special.items()}
-        self.fits: dict[tuple[int, int], bool] = {}
-        self.known: dict[str, list[int]] = {}
+        # A pair of tokens is one number here, which takes less memory than a tuple.
+        self.fits = Memo(lambda pair: self._compatible(*divmod(pair, len(self.bytes_of))), CACHED_PAIRS)
+        self.known = Memo(lambda piece: array("i", self.encode_piece(piece)).tobytes(), CACHED_PIECES)
         self.pieces = regex.compile(PIECES)
 
     @staticmethod
@@ -73,62 +80,63 @@ class Bpe:
                 return out
             token, ends = rule[side], rule[0]
 
-    def compatible(self, left: int, right: int) -> bool:
+    def _compatible(self, left: int, right: int) -> bool:
         """Whether the bytes of two tokens encode to just these two: no merge crosses their border.
 
         A merge crosses if its two parts stand at the border together when its
         turn comes. Among merges of equal rank, the one further left is first.
         """
-        fits = self.fits.get((left, right))
-        if fits is None:
-            fits = True
-            for x, x_made, x_used in self.right_edge[left]:
-                for y, y_made, y_used in self.left_edge[right]:
-                    rank = self.merges.get((x, y))
-                    if rank is not None and x_made < rank < x_used and y_made < rank <= y_used:
-                        fits = False
-            if len(self.fits) > 2 * CACHED_PIECES:
-                self.fits.clear()
-            self.fits[left, right] = fits
-        return fits
-
-    def encode_piece(self, piece: str) -> list[int]:
-        text = piece.encode().decode("latin-1")
-        last: list[tuple[int, int] | None] = [None] * (len(text) + 1)
-        for end, (token, size) in self.automaton.iter(text):
+        for x, x_made, x_used in self.right_edge[left]:
+            for y, y_made, y_used in self.left_edge[right]:
+                rank = self.merges.get((x, y))
+                if rank is not None and x_made < rank < x_used and y_made < rank <= y_used:
+                    return False
+        return True
+
+    def last_tokens(self, piece: bytes) -> list[tuple[int, int] | None]:
+        """For each prefix of a piece, the last token of its encoding and that token's number of bytes."""
+        last: list[tuple[int, int] | None] = [None] * (len(piece) + 1)
+        fits, size_of = self.fits, len(self.bytes_of)
+        for end, (token, size) in self.automaton.iter(piece.decode("latin-1")):
             end += 1
             if last[end] is None:
                 before = last[end - size]
-                if end == size or before is not None and self.compatible(before[0], token):
+                if end == size or before is not None and fits[before[0] * size_of + token]:
                     last[end] = (token, size)
-        ids, at = [], len(text)
+        return last
+
+    def encode_piece(self, piece: str) -> list[int]:
+        last = self.last_tokens(piece.encode())
+        ids, at = [], len(last) - 1
         while at:
             token, size = last[at]
             ids.append(token)
             at -= size
         return ids[::-1]
 
-    def _ordinary(self, text: str, ids: list[int]) -> None:
-        for piece in self.pieces.findall(text):
-            found = self.known.get(piece)
-            if found is None:
-                found = self.encode_piece(piece)
-                if len(self.known) > CACHED_PIECES:
-                    self.known.clear()
-                if len(piece) < 100:
-                    self.known[piece] = found
-            ids += found
-
-    def encode(self, text: str) -> list[int]:
-        """The ids of a whole text; the strings of special tokens give their ids."""
-        ids: list[int] = []
+    def segments(self, text: str) -> Iterator[str | int]:
+        """The stretches of ordinary text and the ids of the special tokens between them."""
         at = 0
         for found in self.special_at.finditer(text):
-            self._ordinary(text[at : found.start()], ids)
-            ids.append(self.special[found.group()])
+            yield text[at : found.start()]
+            yield self.special[found.group()]
             at = found.end()
-        self._ordinary(text[at:] if at else text, ids)
-        return ids
+        yield text[at:] if at else text
+
+    def encoded(self, text: str) -> bytes:
+        """The ids of a whole text as 32-bit integers; the strings of special tokens give their ids."""
+        out = []
+        for part in self.segments(text):
+            if isinstance(part, int):
+                out.append(array("i", [part]).tobytes())
+            else:
+                out += map(self.known.__getitem__, self.pieces.findall(part))
+        self.known.trim()
+        self.fits.trim()
+        return b"".join(out)
+
+    def encode(self, text: str) -> list[int]:
+        return np.frombuffer(self.encoded(text), np.int32).tolist()
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
@@ -144,13 +152,22 @@ def vocabulary_text(path: str) -> str:
         return file.read()
 
 
+def _id_lists(bpe: Bpe, texts: pa.Array) -> pa.ListArray:
+    """The ids of many texts in one flat buffer, never as Python numbers."""
+    flat, ends = bytearray(), [0]
+    for _, part in slices(texts):
+        for text in part.to_pylist():
+            flat += bpe.encoded(text)
+            ends.append(len(flat) // 4)
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(flat, np.int32)))
+
+
 def encode_column(text: Column, vocabulary: str) -> Column:
     """The token ids of each text; a null text has none, like an empty one."""
 
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
-        bpe = _loaded(vocabulary)
-        return pa.array([bpe.encode(x.as_py() or "") for x in texts], pa.list_(pa.int32()))
+        return _id_lists(_loaded(vocabulary), texts)
 
     return encoded(text)
 
@@ -172,9 +189,9 @@ def round_trip_column(text: Column, vocabulary: str) -> Column:
     @F.arrow_udf("struct<ids: array<int>, decoded: string>")
     def both(texts: pa.Array) -> pa.Array:
         bpe = _loaded(vocabulary)
-        ids = [bpe.encode(x.as_py() or "") for x in texts]
-        decoded = pa.array(map(bpe.decode, ids), pa.string())
-        return pa.StructArray.from_arrays([pa.array(ids, pa.list_(pa.int32())), decoded], ["ids", "decoded"])
+        ids = _id_lists(bpe, texts)
+        decoded = pa.array((bpe.decode(x.values.to_pylist()) for x in ids), pa.string())
+        return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
 
     return both(text)
 
