@@ -17,6 +17,7 @@ import os
 import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from phrasemill.llm.bpe import vocabulary_text
+from phrasemill.llm.words import pieces
 from phrasemill.sources.tables import read_table
 from phrasemill.sources.workspace import materialize, run_folder
 
@@ -36,7 +38,8 @@ COUNTS = np.array([1, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1], np.int64)
 WIDTHS = np.array([64, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60], np.int64)
 BLOCK = 1 << 16
 END_OF_DOCUMENT = 2
-CACHED_WORDS = 500_000
+CACHED_WORDS = 300_000
+SLICE_BYTES = 4 << 20  # texts whose new words are encoded together
 LAST_STOP = re.compile(rb"(?<=[a-z])(?=[.,]\s)")
 
 
@@ -153,7 +156,9 @@ class WordEncoder:
     """Encodes texts with a tokenizer that lowers case and drops white space, one distinct word at a time.
 
     ASCII letters are lowered first, and a full stop or comma between a letter
-    and white space counts as a word, as it does for the tokenizer.
+    and white space counts as a word, as it does for the tokenizer. The new
+    words of many texts go to the tokenizer in one call. Words not seen since
+    the table of known words was last full are forgotten.
     """
 
     def __init__(self, vocabulary: str):
@@ -162,24 +167,30 @@ class WordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, np.uint32).tobytes() for e in found]
+        return [array("I", e.ids).tobytes() for e in found]
+
+    def _learn(self, words: set[bytes]) -> None:
+        again = words.intersection(self.older)
+        self.known.update((w, self.older[w]) for w in again)
+        new = list(words - again)
+        self.known.update(zip(new, self._ids([w.decode() for w in new]), strict=True))
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The ids of each text, the end-of-document id included."""
-        for text in texts:
-            # Special tokens have upper and lower case, and only they hold "<|".
-            if "<|" in text:
-                body = self._ids([text])[0]
-            else:
-                words = LAST_STOP.sub(b" ", text.encode().lower()).split()
-                if len(self.known) > CACHED_WORDS:
-                    self.known.clear()
-                new = [w for w in dict.fromkeys(words) if w not in self.known]
-                self.known.update(zip(new, self._ids([w.decode() for w in new]), strict=True))
-                body = b"".join(map(self.known.__getitem__, words))
+        if len(self.known) > CACHED_WORDS:
+            self.known, self.older = {}, self.known
+        # Special tokens have upper and lower case, and only they hold "<|".
+        split = [None if "<|" in text else LAST_STOP.sub(b" ", text.encode().lower()).split() for text in texts]
+        new: set[bytes] = set()
+        for words in split:
+            new |= set(words or ()).difference(self.known)
+        self._learn(new)
+        for text, words in zip(texts, split, strict=True):
+            body = self._ids([text])[0] if words is None else b"".join(map(self.known.__getitem__, words))
             yield np.append(np.frombuffer(body, np.uint32), np.uint32(END_OF_DOCUMENT))
 
 
@@ -205,9 +216,8 @@ def write_tokens(docs: DataFrame, folder: str, vocabulary: str) -> DataFrame:
             for batch in batches:
                 ids = batch.column(0).to_pylist()
                 first.extend(ids[: 1 - len(first)])
-                texts = (x.as_py() or "" for x in batch.column(1))
-                for doc_id, text in zip(ids, texts, strict=True):
-                    yield doc_id, next(_encoder(vocabulary).encode([text]))
+                for at, texts in pieces(batch.column(1), SLICE_BYTES):
+                    yield from zip(ids[at:], _encoder(vocabulary).encode(texts.to_pylist()))
 
         n_docs, n_ids = write_file(path, documents())
         if n_docs:
