@@ -56,9 +56,10 @@ class Words:
     chars: code points of all texts, joined; ends: where each text ends in them.
     start, stop: the words' places in chars. first: index of each text's first
     word, with the number of words at the end. With fold_case, A-Z count as a-z.
+    The characters in `marks` stand between words, too.
     """
 
-    def __init__(self, texts: pa.Array, fold_case: bool = False):
+    def __init__(self, texts: pa.Array, fold_case: bool = False, marks: str = ""):
         joined = "".join(texts.to_pylist())
         self.chars = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
         if fold_case:
@@ -67,6 +68,8 @@ class Words:
         self.ends = np.cumsum(lengths)
         self.begins = self.ends - lengths
         self.inside = (self.chars != 32) & ((self.chars < 9) | (self.chars > 13))
+        for mark in marks:
+            self.inside &= self.chars != ord(mark)
         opens = self.inside.copy()
         opens[1:] &= ~self.inside[:-1]
         edge = self.begins[lengths > 0]
