@@ -7,7 +7,7 @@ distinct items, never its number of occurrences.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from phrasemill.sources.workspace import materialize, run_folder
@@ -18,7 +18,7 @@ def sum_by(df: DataFrame, keys: list[str], value, name: str) -> DataFrame:
     return df.groupBy(*keys).agg(F.sum(value).alias(name))
 
 
-def rank_within(df: DataFrame, key: str, item: str, score: str = "score") -> DataFrame:
+def rank_within(df: DataFrame, key: str, item: str, score: str = "score", cluster: Column | None = None) -> DataFrame:
     """Adds `rank` (INT, from 1): score descending, then item ascending by code point.
 
     `df` holds one row per (key, item). A window over `key` would put a key's
@@ -27,12 +27,15 @@ def rank_within(df: DataFrame, key: str, item: str, score: str = "score") -> Dat
     row's place in its partition, less the place where its key starts there,
     plus the key's rows in earlier partitions, is its rank. Only one row per
     key and partition is grouped for that.
+
+    With `cluster`, a function of the key, rows with equal values of it lie
+    together, which suits a table that is stored by it.
     """
     cols = df.columns
     folder = run_folder(df.sparkSession, "ranking")
     # Finding the sort's ranges reads the rows once more, so they are saved first.
     rows = materialize(df, f"{folder}/rows")
-    order = [F.asc(key), F.desc(score), F.asc(item)]
+    order = [*([] if cluster is None else [cluster]), F.asc(key), F.desc(score), F.asc(item)]
     placed = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     placed = materialize(placed.select("*", F.monotonically_increasing_id().alias("_at")), f"{folder}/sorted")
     # The upper bits of the id number the partition, the lower 33 the row in it.
@@ -61,10 +64,10 @@ def top_items(occurrences: DataFrame, key: str, item: str, amount, k: int) -> Da
     return rank_window(sums, key, item).where(F.col("rank") <= k)
 
 
-def ranked_scores(occurrences: DataFrame, key: str, item: str, amount) -> DataFrame:
+def ranked_scores(occurrences: DataFrame, key: str, item: str, amount, cluster: Column | None = None) -> DataFrame:
     """(key, item, score DOUBLE, rank): summed amounts ranked within key."""
     sums = occurrences.groupBy(key, item).agg(F.sum(amount).cast("double").alias("score"))
-    return rank_within(sums, key, item)
+    return rank_within(sums, key, item, cluster=cluster)
 
 
 def list_rows(ranked: DataFrame, key: str, item: str, value_name: str | None = None) -> DataFrame:

@@ -1,10 +1,12 @@
 """The tables the dashboard reads, and the lookups it answers from them.
 
 * A list table holds ordered lists as rows (key, pos, value), pos from 0.
-  Readers take a list's head with a filter on pos, so Parquet row groups
-  sorted by key are skipped on lookup.
 * A document table holds one (city, events array) row per city key.
 
+The tables of the index are stored by a hash bucket of the key and sorted by
+key inside it. Lookups open only the buckets of the keys they ask for, and in
+those only the row groups that can hold them.
+
 Lookups are joins of the request log with these tables, never loops over
 requests in one process. A popular key holds many requests but at most six list
 entries, and adaptive execution splits such a skewed join partition.
@@ -14,21 +16,15 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from phrasemill.operators.ranking import ordered_lists, reversed_list_rows
+from phrasemill.sources.tables import read_if_written
 
 LIST_HEAD_STOP = 5  # the dashboard shows list positions 0..5 inclusive
 UPSERT_BUCKETS = 32
-
-
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+INDEX_BUCKETS = 32
 
 
 def documents(keys: DataFrame, ranked: DataFrame, key: str = "city", item: str = "word") -> DataFrame:
@@ -58,7 +54,7 @@ def write_list_table(lists: DataFrame, path: str, key: str, value: str, mode: st
     spark = lists.sparkSession
     rows = lists.select(key, "pos", value)
     if mode == "append":
-        stored = _read_or_none(spark, path)
+        stored = read_if_written(spark, path)
         if stored is not None:
             lengths = stored.groupBy(key).agg((F.max("pos") + 1).alias("_len"))
             rows = (
@@ -93,6 +89,28 @@ def _bucket(key: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
+def index_bucket(key: str) -> Column:
+    """Where the rows of a key lie in a table of the index."""
+    return _bucket(key, INDEX_BUCKETS)
+
+
+def write_clustered(rows: DataFrame, path: str, key: str, *order: str) -> DataFrame:
+    """Write a table of the index at `path`, replacing what is there, and return it as stored.
+
+    Rows stay in their tasks, so tasks that hold whole buckets make few files.
+    """
+    placed = rows.withColumn("bucket", index_bucket(key)).sortWithinPartitions("bucket", key, *order)
+    placed.write.mode("overwrite").partitionBy("bucket").parquet(path)
+    return rows.sparkSession.read.schema(placed.schema).parquet(path)
+
+
+def rows_that_can_match(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The part of an index table whose buckets hold the keys in the only column of `keys`; others are not read."""
+    # At most one number for each bucket.
+    asked = [r[0] for r in keys.select(index_bucket(keys.columns[0])).distinct().collect()]
+    return table.where(F.col("bucket").isin(asked)).drop("bucket")
+
+
 def write_keyed_lists(lists: DataFrame, keys: DataFrame, path: str, key: str, value: str,
                       buckets: int = UPSERT_BUCKETS) -> DataFrame:
     """Write a list table that supports per-key upserts.
@@ -172,6 +190,17 @@ def list_heads(lists: DataFrame, key: str, value: str, stop: int = LIST_HEAD_STO
     return top.groupBy("key").agg(F.array_sort(F.collect_list("entry"))[value].alias("answer"))
 
 
+def changed_heads(old: DataFrame, new: DataFrame, stop: int = LIST_HEAD_STOP) -> DataFrame:
+    """What differs between the list heads of two indexes: (index, key, value, old_pos, new_pos).
+
+    Both have rows (index, key, pos, value). A position is null where a
+    version's head doesn't hold the value. Only the heads are compared.
+    """
+    keys = ["index", "key", "value"]
+    heads = [rows.where(F.col("pos") <= stop).select(*keys, F.col("pos").alias(name)) for rows, name in ((old, "old_pos"), (new, "new_pos"))]
+    return heads[0].join(heads[1], keys, "full").where(~F.col("old_pos").eqNullSafe(F.col("new_pos")))
+
+
 def answer_log(requests: DataFrame, answers: dict[str, DataFrame]) -> DataFrame:
     """(request_id, route, answer) of each distinct request on the routes in `answers`.
 

@@ -4,11 +4,17 @@ The dashboard shows the first six words of a city's weighted list
 (`/findevents`), the first six cities of a word's list (`/findcities`) and a
 city's stored document (`/:msg`). These jobs build those tables and answer
 the request log with joins.
+
+The dashboard's index has one lasting place, which `dashboard_index` names for
+every session. The lookup jobs ask the index of a data folder's own listing
+table. It is stored, too, and built anew only when that table or the stop list
+has changed, so a lookup extracts no phrases.
 """
 
 from __future__ import annotations
 
 import os
+import zlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,27 +26,34 @@ from phrasemill.operators import ranking as rk
 from phrasemill.operators import serving as sv
 from phrasemill.plans.keywords import listings, stop_words
 from phrasemill.sources.schemas import LISTING_COLUMNS
-from phrasemill.sources.tables import read_table
-from phrasemill.sources.workspace import checkpoint_root, materialize, run_folder
+from phrasemill.sources.tables import read_table, table_path
+from phrasemill.sources.versions import VersionedFolder, content_label, lasting_folder
+from phrasemill.sources.workspace import materialize, run_folder
 
 ROUTE_TOPICS = "/findevents"
 ROUTE_CITIES = "/findcities"
 ROUTE_DOCUMENT = "/:msg"
 
+INDEX_TABLES = {
+    "word_cities": "word string, pos int, city string, bucket int",
+    "city_words": "city string, pos int, word string, bucket int",
+    "documents": "city string, events array<string>, bucket int",
+}
+
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "lookup_requests")
 
 
-def weighted_ranking(rows: DataFrame, stops: DataFrame) -> DataFrame:
+def weighted_ranking(rows: DataFrame, stops: DataFrame, cluster: Column | None = None) -> DataFrame:
     """(city, word, score, rank) of the weighted index over listing rows."""
     occ = kw.weighted_occurrences(rows, stops)
-    return rk.ranked_scores(occ, "city", "word", F.col("n") * F.col("weight"))
+    return rk.ranked_scores(occ, "city", "word", F.col("n") * F.col("weight"), cluster)
 
 
-def keyword_ranking(rows: DataFrame, stops: DataFrame) -> DataFrame:
+def keyword_ranking(rows: DataFrame, stops: DataFrame, cluster: Column | None = None) -> DataFrame:
     """(word, city, score, rank) of the unweighted inverted index over listing rows."""
-    return rk.ranked_scores(kw.unweighted_occurrences(rows, stops), "word", "city", "n")
+    return rk.ranked_scores(kw.unweighted_occurrences(rows, stops), "word", "city", "n", cluster)
 
 
 def city_keys(rows: DataFrame) -> DataFrame:
@@ -48,70 +61,111 @@ def city_keys(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("city").isNotNull()).select(normalize_city("city").alias("city")).distinct()
 
 
-def build_serving_index(rows: DataFrame, stops: DataFrame, out_dir: str) -> DataFrame:
+def build_serving_index(rows: DataFrame, stops: DataFrame, out_dir: str) -> None:
     """Write everything the dashboard reads under `out_dir`, replacing earlier output.
 
     Writes `word_cities` (word -> ranked cities), `city_words` (city key ->
     ranked words) and `documents` (one per city key, [] for keys without
-    words). Each ranking is computed once, in a folder of its own, and feeds
-    the sinks from there, so `out_dir` may hold an earlier index. Returns both
-    list tables as (index, key, pos, value).
+    words). Each ranking goes straight into its list table, and the documents
+    are made from the stored lists.
     """
-    scratch = run_folder(rows.sparkSession, "index-rankings")
-    by_word = materialize(keyword_ranking(rows, stops), os.path.join(scratch, "words"))
-    by_city = materialize(weighted_ranking(rows, stops), os.path.join(scratch, "cities"))
-    word_cities = sv.write_list_table(rk.list_rows(by_word, "word", "city"), os.path.join(out_dir, "word_cities"),
-                                      "word", "city")
-    city_words = sv.write_list_table(rk.list_rows(by_city, "city", "word"), os.path.join(out_dir, "city_words"),
-                                     "city", "word")
-    sv.write_documents(sv.documents(city_keys(rows), by_city), os.path.join(out_dir, "documents"))
-    return word_cities.select(
-        F.lit("word_cities").alias("index"), F.col("word").alias("key"), "pos", F.col("city").alias("value")
-    ).unionByName(
-        city_words.select(
-            F.lit("city_words").alias("index"), F.col("city").alias("key"), "pos", F.col("word").alias("value")
-        )
-    )
+    by_word = keyword_ranking(rows, stops, sv.index_bucket("word"))
+    sv.write_clustered(rk.list_rows(by_word, "word", "city"), os.path.join(out_dir, "word_cities"), "word", "pos")
+    by_city = weighted_ranking(rows, stops, sv.index_bucket("city"))
+    city_words = sv.write_clustered(rk.list_rows(by_city, "city", "word"), os.path.join(out_dir, "city_words"), "city", "pos")
+    documents = sv.documents(city_keys(rows), city_words.withColumnRenamed("pos", "rank"))
+    documents = documents.repartition(sv.INDEX_BUCKETS, sv.index_bucket("city"))
+    sv.write_clustered(documents, os.path.join(out_dir, "documents"), "city")
+
+
+def list_tables(index: VersionedFolder) -> DataFrame:
+    """Both list tables of the published index as (index, key, pos, value)."""
+
+    def rows(name: str, key: str, value: str) -> DataFrame:
+        stored = index.table(name, INDEX_TABLES[name])
+        return stored.select(F.lit(name).alias("index"), F.col(key).alias("key"), "pos", F.col(value).alias("value"))
+
+    return rows("word_cities", "word", "city").unionByName(rows("city_words", "city", "word"))
+
+
+def dashboard_index(spark: SparkSession, place: str | None = None) -> VersionedFolder:
+    """The index the dashboard reads, by default in the lasting folder `dashboard-index`."""
+    return VersionedFolder(spark, place or lasting_folder(spark, "dashboard-index"))
+
+
+def _publish_listings(index: VersionedFolder, data_dir: str) -> None:
+    rows, stops = listings(index.spark, data_dir), stop_words(index.spark, data_dir)
+    index.publish(lambda folder: build_serving_index(rows, stops, folder))
+
+
+def _publish_pages(index: VersionedFolder, data_dir: str) -> None:
+    spark = index.spark
+    pages, stops = read_table(spark, data_dir, "response_pages"), stop_words(spark, data_dir)
+
+    def build(folder: str) -> None:
+        ig.ingest_listings(pages).write.mode("overwrite").parquet(f"{folder}/listings")
+        build_serving_index(spark.read.parquet(f"{folder}/listings").select(*LISTING_COLUMNS), stops, folder)
+
+    index.publish(build)
 
 
 # ---------------------------------------------------------------- builds
 
 
-def serving_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nightly build of both serving lists and the city documents from the listing table."""
-    return build_serving_index(listings(spark, data_dir), stop_words(spark, data_dir),
-                               run_folder(spark, "serving_index_build"))
+def serving_index_build(spark: SparkSession, data_dir: str, place: str | None = None) -> DataFrame:
+    """Nightly build of both serving lists and the city documents from the listing table.
+
+    The build replaces the dashboard's index; returned are its two lists.
+    """
+    index = dashboard_index(spark, place)
+    _publish_listings(index, data_dir)
+    index.keep_only_current()
+    return list_tables(index)
 
 
-def pages_to_serving_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From raw responses straight to the serving lists: ingest, land, index."""
-    out = run_folder(spark, "pages_to_serving_index")
-    landed = materialize(ig.ingest_listings(read_table(spark, data_dir, "response_pages")),
-                         os.path.join(out, "listings"))
-    return build_serving_index(landed.select(*LISTING_COLUMNS), stop_words(spark, data_dir), out)
+def pages_to_serving_index(spark: SparkSession, data_dir: str, place: str | None = None) -> DataFrame:
+    """From raw responses straight to the dashboard's index; the ingested listings are stored beside it."""
+    index = dashboard_index(spark, place)
+    _publish_pages(index, data_dir)
+    index.keep_only_current()
+    return list_tables(index)
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
+def dashboard_refresh(spark: SparkSession, data_dir: str, place: str | None = None) -> DataFrame:
     """Replace the stored index by that of a new crawl and answer the request log from it.
 
-    The index lies in `index_dir`, by default the folder `dashboard` under the
-    session's checkpoint directory. Returns (request_id, route, answer): an
-    array of the first six list values, or all words of a city's document.
-    Requests that find nothing get an empty array.
+    Returns (request_id, route, answer): an array of the first six list
+    values, or all words of a city's document. Requests that find nothing get
+    an empty array.
     """
-    place = index_dir or os.path.join(checkpoint_root(spark), "dashboard")
-    stops = stop_words(spark, data_dir)
-    build_serving_index(listings(spark, data_dir), stops, place)
-    run = run_folder(spark, "dashboard_refresh")
-    crawl = materialize(ig.ingest_listings(read_table(spark, data_dir, "response_pages")), os.path.join(run, "listings"))
-    build_serving_index(crawl.select(*LISTING_COLUMNS), stops, place)
-    answers = sv.answer_log(_requests(spark, data_dir), {
-        ROUTE_TOPICS: sv.list_heads(spark.read.parquet(os.path.join(place, "city_words")), "city", "word"),
-        ROUTE_CITIES: sv.list_heads(spark.read.parquet(os.path.join(place, "word_cities")), "word", "city"),
-        ROUTE_DOCUMENT: spark.read.parquet(os.path.join(place, "documents")).toDF("key", "answer"),
+    index = dashboard_index(spark, place)
+    _publish_listings(index, data_dir)
+    _publish_pages(index, data_dir)
+    index.keep_only_current()
+    requests = _requests(spark, data_dir)
+    asked = requests.select("param")
+    found = {name: sv.rows_that_can_match(index.table(name, schema), asked) for name, schema in INDEX_TABLES.items()}
+    answers = sv.answer_log(requests, {
+        ROUTE_TOPICS: sv.list_heads(found["city_words"], "city", "word"),
+        ROUTE_CITIES: sv.list_heads(found["word_cities"], "word", "city"),
+        ROUTE_DOCUMENT: found["documents"].toDF("key", "answer"),
     })
     # Stored apart, so that the next refresh does not change these answers.
-    return materialize(answers, os.path.join(run, "answers"))
+    return materialize(answers, run_folder(spark, "dashboard_answers"))
+
+
+def index_release(spark: SparkSession, data_dir: str, place: str | None = None) -> DataFrame:
+    """Publish a new crawl's index beside the one before and report what changes for the dashboard's readers.
+
+    One row per index, key and value that only one version shows, or that both
+    show at different positions: (index, key, value, old_pos, new_pos). Both
+    versions stay stored, and `VersionedFolder.go_back` returns to the first.
+    """
+    index = VersionedFolder(spark, place or lasting_folder(spark, "index-releases"))
+    _publish_listings(index, data_dir)
+    old = list_tables(index)
+    _publish_pages(index, data_dir)
+    return materialize(sv.changed_heads(old, list_tables(index)), run_folder(spark, "index_changes"))
 
 
 def city_index_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,76 +199,68 @@ def city_words_head(rows: DataFrame, stops: DataFrame) -> DataFrame:
     return rk.list_rows(top, "city", "word")
 
 
-def _rows_asked_for(spark: SparkSession, data_dir: str, requests: DataFrame, probe: Column) -> DataFrame:
-    """The listings of requested cities; phrases of others need not be extracted."""
-    asked = requests.select(probe.alias("_asked")).distinct()
-    rows = listings(spark, data_dir)
-    return rows.join(asked, normalize_city("city") == F.col("_asked"), "left_semi")
+def listing_index(spark: SparkSession, data_dir: str) -> VersionedFolder:
+    """The stored index of a folder's listing table, built if that table or the stop list has changed since."""
+    index = VersionedFolder(spark, lasting_folder(spark, f"listing-index/{zlib.crc32(data_dir.encode()):08x}"))
+    label = content_label(spark, [table_path(data_dir, name) for name in ("event_listings", "stop_list")])
+    if index.label() != label:
+        rows, stops = listings(spark, data_dir), stop_words(spark, data_dir)
+        index.publish(lambda folder: build_serving_index(rows, stops, folder), label)
+    return index
 
 
-def _city_words_head(spark: SparkSession, data_dir: str, requests: DataFrame, probe: Column | None = None) -> DataFrame:
-    rows = _rows_asked_for(spark, data_dir, requests, F.col("param") if probe is None else probe)
-    return city_words_head(rows, stop_words(spark, data_dir))
+def _stored(spark: SparkSession, data_dir: str, name: str, asked: DataFrame | None = None) -> DataFrame:
+    """A table of the stored index, or only its part that can match the keys asked for."""
+    table = listing_index(spark, data_dir).table(name, INDEX_TABLES[name])
+    return table.drop("bucket") if asked is None else sv.rows_that_can_match(table, asked)
 
 
 def find_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-topics requests answered with the first six words of the city's list, matched verbatim."""
     reqs = sv.requests_for(_requests(spark, data_dir), ROUTE_TOPICS)
-    return sv.answer_from_lists(reqs, _city_words_head(spark, data_dir, reqs), "city", "word")
+    return sv.answer_from_lists(reqs, _stored(spark, data_dir, "city_words", reqs.select("param")), "city", "word")
 
 
 def find_keywords_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-topics requests with the submitted city normalised like the index keys."""
     reqs = sv.requests_for(_requests(spark, data_dir), ROUTE_TOPICS)
-    head = _city_words_head(spark, data_dir, reqs, normalize_city("param"))
-    return sv.answer_from_lists(reqs, head, "city", "word", normalize=normalize_city)
+    lists = _stored(spark, data_dir, "city_words", reqs.select(normalize_city("param").alias("param")))
+    return sv.answer_from_lists(reqs, lists, "city", "word", normalize=normalize_city)
 
 
 def find_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-cities requests answered with the first six cities of the word's list."""
-    occ = kw.unweighted_occurrences(listings(spark, data_dir), stop_words(spark, data_dir))
-    head = rk.list_rows(rk.top_items(occ, "word", "city", "n", sv.LIST_HEAD_STOP + 1), "word", "city")
     reqs = sv.requests_for(_requests(spark, data_dir), ROUTE_CITIES)
-    return sv.answer_from_lists(reqs, head, "word", "city")
-
-
-def _documents(spark: SparkSession, data_dir: str, requests: DataFrame) -> DataFrame:
-    rows = _rows_asked_for(spark, data_dir, requests, F.col("param"))
-    return sv.documents(city_keys(rows), weighted_ranking(rows, stop_words(spark, data_dir)))
+    return sv.answer_from_lists(reqs, _stored(spark, data_dir, "word_cities", reqs.select("param")), "word", "city")
 
 
 def find_city_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """City-page requests answered with the stored document of exactly that city."""
     reqs = sv.requests_for(_requests(spark, data_dir), ROUTE_DOCUMENT)
-    return sv.answer_from_documents(reqs, _documents(spark, data_dir, reqs))
+    return sv.answer_from_documents(reqs, _stored(spark, data_dir, "documents", reqs.select("param")))
 
 
-def answered_keys(rows: DataFrame, stops: DataFrame) -> DataFrame:
-    """(route, key) for every key that has an answer on that route."""
-    topic_keys = kw.weighted_occurrences(rows, stops).select(
-        F.lit(ROUTE_TOPICS).alias("route"), F.col("city").alias("key")
-    )
-    city_word_keys = kw.unweighted_occurrences(rows, stops).select(
-        F.lit(ROUTE_CITIES).alias("route"), F.col("word").alias("key")
-    )
-    doc_keys = city_keys(rows).select(F.lit(ROUTE_DOCUMENT).alias("route"), F.col("city").alias("key"))
-    return topic_keys.unionByName(city_word_keys).unionByName(doc_keys).distinct()
+def answered_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(route, key) for every key that has an answer on that route: the first entry of every list, and the documents."""
+    first = {ROUTE_TOPICS: ("city_words", "city"), ROUTE_CITIES: ("word_cities", "word")}
+    lists = [_stored(spark, data_dir, table).where("pos = 0").select(F.lit(route).alias("route"), F.col(key).alias("key"))
+             for route, (table, key) in first.items()]
+    documents = _stored(spark, data_dir, "documents").select(F.lit(ROUTE_DOCUMENT).alias("route"), F.col("city").alias("key"))
+    return lists[0].unionByName(lists[1]).unionByName(documents)
 
 
 def lookup_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Submitted cities and words that find nothing, counted per route and param."""
-    answered = answered_keys(listings(spark, data_dir), stop_words(spark, data_dir))
-    return sv.lookup_misses(_requests(spark, data_dir), answered)
+    return sv.lookup_misses(_requests(spark, data_dir), answered_keys(spark, data_dir))
 
 
 def request_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per route and UTC day: distinct requests, how many found an answer, how many missed."""
-    answered = answered_keys(listings(spark, data_dir), stop_words(spark, data_dir))
-    return sv.request_volume(_requests(spark, data_dir), answered)
+    return sv.request_volume(_requests(spark, data_dir), answered_keys(spark, data_dir))
 
 
 def weekly_topic_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC week and word: top-topics requests whose answer showed the word, and how many cities."""
     reqs = _requests(spark, data_dir).where(F.col("route") == ROUTE_TOPICS)
-    shown = sv.topic_impressions(reqs, _city_words_head(spark, data_dir, reqs), "city", "word")
+    shown = sv.topic_impressions(reqs, _stored(spark, data_dir, "city_words", reqs.select("param")), "city", "word")
     return shown.withColumnRenamed("keys", "cities")

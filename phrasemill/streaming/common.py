@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from phrasemill.sources.tables import read_if_written
+
 STATE_BUCKETS = 32
 
 
@@ -40,16 +41,9 @@ def bucket_of(col: str, buckets: int = STATE_BUCKETS):
 
 
 def read_or_empty(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    """The table at `path`, or an empty frame with the columns of `like` if nothing was written there yet.
-
-    Any other error, such as that of a damaged file, is raised.
-    """
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        return spark.createDataFrame([], like.schema)
+    """The table at `path`, or an empty frame with the columns of `like` if nothing was written there yet."""
+    found = read_if_written(spark, path)
+    return spark.createDataFrame([], like.schema) if found is None else found
 
 
 def replace_buckets(df: DataFrame, path: str) -> None:

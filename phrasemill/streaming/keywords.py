@@ -18,20 +18,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phrasemill.operators.keywords import weighted_occurrences
 from phrasemill.operators.ranking import rank_within
+from phrasemill.sources.tables import read_if_written
 from phrasemill.streaming.common import bucket_of, replace_buckets, read_parquet_stream, run_available
 
 
 def _latest_totals(spark: SparkSession, totals_path: str, touched: DataFrame, before: int) -> DataFrame | None:
     """(bucket, city, word, score): the newest version before `before` of each touched bucket."""
-    try:
-        stored = spark.read.parquet(totals_path)
-    except AnalysisException:
+    stored = read_if_written(spark, totals_path)
+    if stored is None:
         return None
     earlier = stored.where(F.col("version") < before).join(touched, "bucket", "left_semi")
     # At most one row per bucket, so the join below stays a broadcast of a bounded table.

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from phrasemill.operators import ranking as rk
 from phrasemill.operators import serving as sv
 from phrasemill.plans import serving as plans
+from phrasemill.sources.versions import VersionedFolder
 
 
 def ranked(spark, rows):
@@ -87,7 +91,6 @@ def test_lookups(spark):
 
 
 def test_topic_impressions_per_utc_week(spark):
-    import datetime as dt
     lists = spark.createDataFrame(
         [("raleigh", p, f"w{p}") for p in range(8)] + [("durham", 0, "w0"), ("durham", 1, "tea")],
         "city string, pos int, word string")
@@ -108,7 +111,6 @@ def test_topic_impressions_per_utc_week(spark):
     assert got == want
 
 def test_request_volume_counts_a_hot_key_per_day(spark):
-    import datetime as dt
     late = dt.datetime(2026, 10, 1, 23, 59, 59)
     early = dt.datetime(2026, 10, 2, 0, 0, 0)
     # Made-up request log rows for the test: one popular city asked for many
@@ -155,15 +157,85 @@ def test_pushes_stand_before_earlier_ones_and_can_be_repeated(spark, scratch):
     assert got == [("a", 0, "x"), ("a", 1, "w"), ("a", 2, "y"), ("a", 3, "x"), ("b", 0, "z")]
 
 
-def test_a_second_build_replaces_the_index_in_place(spark, scratch):
-    columns = "event_name string, description string, group_name string, city string"
-    stops = spark.createDataFrame([("the",)], "word string")
-    for city in ("Oldtown", "Newtown"):
-        rows = spark.createDataFrame([("The pottery evening", None, "Clay club", city)], columns)
-        built = plans.build_serving_index(rows, stops, f"{scratch}/index")
-    assert {r.value for r in built.where("index = 'word_cities'").collect()} == {"Newtown"}
-    assert [r.city for r in spark.read.parquet(f"{scratch}/index/documents").collect()] == ["newtown"]
-    assert sorted(os.listdir(f"{scratch}/index")) == ["city_words", "documents", "word_cities"]
+def write_tables(spark, folder, city):
+    """A small data folder of made-up listings, responses and requests."""
+    columns = "event_id string, event_name string, description string, group_name string, city string"
+    spark.createDataFrame([("1", "The pottery evening", None, "Clay club", city)], columns).write.parquet(f"{folder}/event_listings.parquet")
+    spark.createDataFrame([(1, "the")], "line_no bigint, line string").write.parquet(f"{folder}/stop_list.parquet")
+    body = json.dumps({"meta": {"count": 1}, "results": [{"id": "9", "name": "Pottery fair", "venue": {"city": "Newtown"}}]})
+    spark.createDataFrame([(1, 0, 0, dt.datetime(2026, 9, 1), body)], "page_id bigint, city_pos bigint, page_no int, fetched_at timestamp, body string"
+                          ).write.parquet(f"{folder}/response_pages.parquet")
+    asked = [(1, "/findevents", "newtown"), (2, "/findevents", "oldtown"), (3, "/findcities", "pottery"), (4, "/:msg", "newtown"), (5, "/:msg", None)]
+    requests = spark.createDataFrame(asked, "request_id bigint, route string, param string")
+    requests.withColumn("requested_at", F.lit(dt.datetime(2026, 9, 2))).write.parquet(f"{folder}/lookup_requests.parquet")
+
+
+def test_a_refresh_leaves_one_copy_in_a_place_that_other_sessions_find(spark, scratch):
+    write_tables(spark, scratch, "Oldtown")
+    for _ in range(2):
+        answers = {r.request_id: r.answer for r in plans.dashboard_refresh(spark, scratch, f"{scratch}/index").collect()}
+        assert answers == {1: ["fair", "pottery"], 2: [], 3: ["Newtown"], 4: ["fair", "pottery"], 5: []}
+        rows = {p: sum(spark.read.schema(s).parquet(f"{scratch}/index/{p}/{t}").count() for t, s in plans.INDEX_TABLES.items()) for p in "ab"}
+        assert sorted(rows.values()) == [0, 5]
+    other = spark.newSession()
+    assert plans.dashboard_index(other).path == plans.dashboard_index(spark).path
+    assert VersionedFolder(other, f"{scratch}/index").current() == plans.dashboard_index(spark, f"{scratch}/index").current()
+
+
+def test_a_release_reports_changes_and_can_be_taken_back(spark, scratch):
+    write_tables(spark, scratch, "Oldtown")
+    changes = {tuple(r) for r in plans.index_release(spark, scratch, f"{scratch}/index").collect()}
+    assert {c for c in changes if c[0] == "word_cities" and c[1] == "pottery"} == {
+        ("word_cities", "pottery", "Newtown", None, 0), ("word_cities", "pottery", "Oldtown", 0, None)}
+    index = VersionedFolder(spark, f"{scratch}/index")
+    new = index.current()
+
+    def fails(folder):
+        raise RuntimeError("made to fail")
+
+    index.go_back()
+    assert {r.city for r in index.table("documents", plans.INDEX_TABLES["documents"]).collect()} == {"oldtown"}
+    with pytest.raises(RuntimeError):
+        index.publish(fails)
+    assert index.current() != new
+    with pytest.raises(LookupError):
+        index.go_back()
+
+
+def test_lookups_extract_phrases_only_after_a_change(spark, scratch, monkeypatch):
+    write_tables(spark, f"{scratch}/data", "Newtown")
+    assert {r.word for r in plans.find_keywords(spark, f"{scratch}/data").collect()} == {"pottery", "evening", "clay", "club"}
+    builds = []
+    build = plans.build_serving_index
+    monkeypatch.setattr(plans, "build_serving_index", lambda *a: builds.append(build(*a)))
+    jobs = [plans.find_keywords, plans.find_cities, plans.find_city_documents, plans.find_keywords_normalized, plans.lookup_misses,
+            plans.request_volume, plans.weekly_topic_impressions]
+    for job in jobs:
+        found = job(spark, f"{scratch}/data")
+        assert found.count() > 0 and "rlike" not in found._jdf.queryExecution().toString().lower()
+    assert not builds
+    spark.createDataFrame([(2, "pottery")], "line_no bigint, line string").write.mode("append").parquet(f"{scratch}/data/stop_list.parquet")
+    assert {r.word for r in plans.find_keywords(spark, f"{scratch}/data").collect()} == {"evening", "clay", "club"}
+    assert len(builds) == 1
+
+
+def test_lookups_read_only_buckets_of_requested_keys(spark, scratch):
+    rows = spark.createDataFrame([(f"city {k}", 0, "x") for k in range(500)], "city string, pos int, word string")
+    stored = sv.write_clustered(rows, f"{scratch}/lists", "city", "pos")
+    asked = spark.createDataFrame([("city 7",), ("nowhere",), (None,)], "param string")
+    found = sv.rows_that_can_match(stored, asked)
+    assert "city 7" in {r.city for r in found.collect()}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [bucket" in plan and len(asked.select(sv.index_bucket("param")).distinct().collect()) <= 3
+
+
+def test_a_damaged_list_table_is_an_error(spark, scratch):
+    rows = rk.list_rows(ranked(spark, [("a", "x", 3.0)]), "city", "word")
+    os.makedirs(f"{scratch}/lists")
+    with open(f"{scratch}/lists/part-0.parquet", "w") as file:
+        file.write("no parquet")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        sv.write_list_table(rows, f"{scratch}/lists", "city", "word", mode="append")
 
 
 def test_every_request_gets_an_answer(spark):
