@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from phrasemill.functions.text import clean_description, clean_text
-from phrasemill.sources.pages import decode_pages, exploded, has_key
+from phrasemill.sources.pages import decode_good_pages, decode_pages, exploded, has_key, page_flags
 from phrasemill.sources.schemas import LISTING_COLUMNS
 from phrasemill.sources.workspace import materialize, run_folder
 
@@ -24,7 +24,8 @@ KEY_COLUMNS = ["city_pos", "page_no", "pos"]
 
 def latest_versions(decoded: DataFrame) -> DataFrame:
     """One row per (city_pos, page_no): the latest fetched_at, ties to the larger page_id."""
-    best = F.max(F.struct("fetched_at", "page_id", "is_stop", "is_json", "has_problem", "n_results"))
+    columns = ["fetched_at", "page_id", "is_stop", "is_json", "has_problem", "n_results"]
+    best = F.max(F.struct(*[c for c in columns if c in decoded.columns]))
     return (
         decoded.where(F.col("page_no") >= 0)
         .groupBy("city_pos", "page_no")
@@ -86,20 +87,25 @@ def flatten_listing(listing: Column) -> list[Column]:
 
 
 def page_listings(decoded: DataFrame, body_keys: bool = False) -> DataFrame:
-    """Flattened listings of every good page, all versions: page_id, city_pos, page_no, pos, 16 columns.
+    """Flattened listings of every good page, all versions.
 
-    With body_keys, `keys` has the names that each listing's JSON object has.
+    page_id, city_pos, page_no, pos, the 16 columns, the page's fetched_at
+    and starts_ms, the event's start in milliseconds since 1970 (null unless
+    it is a whole number). With body_keys, `keys` has the names that each
+    listing's JSON object has.
     """
-    rows = exploded(decoded, "page_id", "city_pos", "page_no", body_keys=body_keys)
+    rows = exploded(decoded, "page_id", "city_pos", "page_no", "fetched_at", body_keys=body_keys)
     keys = ["keys"] if body_keys else []
     place = F.col("pos").cast("int").alias("pos")
-    return rows.select("page_id", "city_pos", "page_no", place, *flatten_listing(F.col("listing")), *keys)
+    time = F.col("listing.time")
+    starts = F.when(time.rlike(r"\A-?[0-9]+\z"), time.try_cast("bigint")).alias("starts_ms")
+    return rows.select("page_id", "city_pos", "page_no", place, *flatten_listing(F.col("listing")), "fetched_at", starts, *keys)
 
 
 def _used_pages(pages: DataFrame) -> DataFrame:
     """The decoded pages that a sequential crawl would have used; the others are dropped unparsed."""
-    used = crawl_runs(decode_pages(pages)).where("used").select("page_id")
-    return decode_pages(pages.join(used, "page_id", "left_semi"))
+    used = crawl_runs(page_flags(pages)).where("used").select("page_id")
+    return decode_good_pages(pages.join(used, "page_id", "left_semi"))
 
 
 def ingest_listings(pages: DataFrame) -> DataFrame:
@@ -163,7 +169,24 @@ def ingest_listings_carry_forward(pages: DataFrame) -> DataFrame:
     return out.select(*KEY_COLUMNS, *[flat[c].alias(c) for c in LISTING_COLUMNS])
 
 
+def newest_listings(rows: DataFrame) -> DataFrame:
+    """One whole row per event_id: the latest fetched_at, then the larger page_id, then the larger pos.
+
+    Rows whose event_id is null or '' cannot be matched and all stay. Only ids
+    and places are grouped; texts move once, in the join back.
+    """
+    known = F.col("event_id") != ""
+    newest = rows.where(known).groupBy("event_id").agg(F.max(F.struct("fetched_at", "page_id", "pos")).alias("v"))
+    kept = rows.where(known).join(newest.select("v.page_id", "v.pos"), ["page_id", "pos"], "left_semi")
+    return kept.unionByName(rows.where(~known | F.col("event_id").isNull()))
+
+
 def crawl_resume_points(cities: DataFrame, pages: DataFrame) -> DataFrame:
+    """How the crawl of every city line ended and where a restart continues, from the received pages."""
+    return resume_points(cities, decode_pages(pages))
+
+
+def resume_points(cities: DataFrame, decoded: DataFrame) -> DataFrame:
     """How the crawl of every city line ended and where a restart continues.
 
     status is 'done' (the run ends on an empty or count-less JSON page),
@@ -171,7 +194,7 @@ def crawl_resume_points(cities: DataFrame, pages: DataFrame) -> DataFrame:
     page yet) or 'pending' (no page 0). next_page is the page after the run
     for 'open', 0 for 'pending', else null.
     """
-    runs = crawl_runs(decode_pages(pages)).where("in_run")
+    runs = crawl_runs(decoded).where("in_run")
     kind = (
         F.when(~F.col("is_stop"), F.lit(None))
         .when(~F.col("is_json"), "broken")

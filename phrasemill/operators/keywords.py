@@ -91,37 +91,42 @@ def _weight_of(field: str = "field", weights: dict[str, float] = FIELD_WEIGHTS):
     return expr
 
 
-def weighted_occurrences(
-    listings: DataFrame,
+def field_words(
+    rows: DataFrame,
+    keys: list[str],
     stop_words: DataFrame,
-    weights: dict[str, float] | None = None,
+    fields: list[str] | None = None,
     top_k: dict[str, int] | None = None,
-    retrim: bool = False,
 ) -> DataFrame:
-    """(city, field, word, n, weight): filtered words of each field's phrases.
+    """(keys, field, word, n): filtered words of each field's phrases, for every value of the key columns.
 
-    The city is the normalised key; only the description keeps just its best
-    phrases by default. Words must pass the letters-and-numbers filter.
+    Only the description keeps just its best phrases by default. Words must
+    pass the letters-and-numbers filter. n: rows with the same keys and text.
     """
-    weights = weights or FIELD_WEIGHTS
+    fields = fields or list(FIELD_WEIGHTS)
     top_k = {"description": DESCRIPTION_TOP_K} if top_k is None else top_k
-    keyed = listings.where(F.col("city").isNotNull()).select(
-        normalize_city("city", retrim=retrim).alias("city"), *weights
-    )
-    texts = keyed.unpivot(["city"], list(weights), "field", "text")
+    texts = rows.select(*keys, *fields).unpivot(keys, fields, "field", "text")
     limit = None
     for name, k in top_k.items():
         limit = (F.when(F.col("field") == name, F.lit(k)) if limit is None
                  else limit.when(F.col("field") == name, F.lit(k)))
-    phrases = score_phrases(texts, "text", ["city", "field"], stop_words, limit=limit)
-    words = phrases.select("city", "field", split_words().alias("word"), F.col("rows").alias("n"))
-    return words.where(keep_word("word")).select(
-        "city",
-        "field",
-        normalize_word("word").alias("word"),
-        "n",
-        _weight_of("field", weights).alias("weight"),
-    )
+    phrases = score_phrases(texts, "text", [*keys, "field"], stop_words, limit=limit)
+    words = phrases.select(*keys, "field", split_words().alias("word"), F.col("rows").alias("n"))
+    return words.where(keep_word("word")).withColumn("word", normalize_word("word"))
+
+
+def weighted_occurrences(
+    listings: DataFrame,
+    stop_words: DataFrame,
+    weights: dict[str, float] | None = None,
+    top_k: dict[str, int] | None = None,
+    retrim: bool = False,
+) -> DataFrame:
+    """(city, field, word, n, weight): the filtered words of each city key with their field's weight."""
+    weights = weights or FIELD_WEIGHTS
+    keyed = listings.where(F.col("city").isNotNull()).select(normalize_city("city", retrim=retrim).alias("city"), *weights)
+    words = field_words(keyed, ["city"], stop_words, list(weights), top_k)
+    return words.select("city", "field", "word", "n", _weight_of("field", weights).alias("weight"))
 
 
 def expand(occurrences: DataFrame, cols: list[str]) -> DataFrame:

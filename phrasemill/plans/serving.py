@@ -45,6 +45,12 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "lookup_requests")
 
 
+def weighted_scores(rows: DataFrame, stops: DataFrame) -> DataFrame:
+    """(city, word, score) of the weighted index, without ranks."""
+    occ = kw.weighted_occurrences(rows, stops)
+    return occ.groupBy("city", "word").agg(F.sum(F.col("n") * F.col("weight")).cast("double").alias("score"))
+
+
 def weighted_ranking(rows: DataFrame, stops: DataFrame, cluster: Column | None = None) -> DataFrame:
     """(city, word, score, rank) of the weighted index over listing rows."""
     occ = kw.weighted_occurrences(rows, stops)

@@ -15,12 +15,40 @@ from phrasemill.sources.schemas import PAGE_SCHEMA
 PAGE_KEYS = ["page_id", "city_pos", "page_no", "fetched_at"]
 
 
+# A key that no body has; it shows whether a body ends where its first JSON value ends.
+_AFTER = "after the body"
+
+
 def _is_json_object(body: Column) -> Column:
-    # Spark's JSON functions ignore what follows the first value. Inside an
-    # array and inside an object, trailing text breaks at least one of the two.
-    in_array = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
-    in_object = F.size(F.json_object_keys(F.concat(F.lit('{"body":'), body, F.lit("}")))) == 1
-    return F.json_object_keys(body).isNotNull() & F.coalesce(in_array & in_object, F.lit(False))
+    # Spark's JSON functions ignore what follows the first value. Behind the
+    # body, another key is only found if the body is that value and no more.
+    around = F.json_object_keys(F.concat(F.lit('{"body":'), body, F.lit(f',"{_AFTER}":0}}')))
+    whole = F.coalesce(around == F.array(F.lit("body"), F.lit(_AFTER)), F.lit(False))
+    return F.json_object_keys(body).isNotNull() & whole
+
+
+def page_flags(pages: DataFrame) -> DataFrame:
+    """What the sequential crawl looks at, without parsing any listing: is_json, has_problem and is_stop."""
+    body = F.col("body")
+    flags = pages.select(
+        *PAGE_KEYS,
+        _is_json_object(body).alias("is_json"),
+        F.coalesce(F.array_contains(F.json_object_keys(body), "problem"), F.lit(False)).alias("has_problem"),
+        F.coalesce(F.from_json(body, "meta struct<count: bigint>")["meta"]["count"], F.lit(0)).alias("count"),
+    )
+    problem = F.col("is_json") & F.col("has_problem")
+    stop = ~F.col("is_json") | F.col("has_problem") | (F.col("count") == 0)
+    return flags.select(*PAGE_KEYS, "is_json", problem.alias("has_problem"), stop.alias("is_stop"))
+
+
+def decode_good_pages(pages: DataFrame) -> DataFrame:
+    """The listings of pages that are known to be JSON objects without a problem key, in the columns of `decode_pages`."""
+    parsed = F.from_json("body", PAGE_SCHEMA)["results"]
+    keys = F.from_json("body", "results array<map<string, string>>")["results"]
+    return pages.select(
+        *PAGE_KEYS, F.lit(True).alias("is_json"), F.lit(False).alias("has_problem"), parsed.alias("results"),
+        F.coalesce(F.transform(keys, lambda k: F.map_keys(k)), F.array().cast("array<array<string>>")).alias("result_keys"),
+    )
 
 
 def decode_pages(pages: DataFrame, body_col: str = "body") -> DataFrame:

@@ -68,6 +68,7 @@ RAW_LISTING_SCHEMA = StructType(
         StructField("id", StringType()),
         StructField("name", StringType()),
         StructField("description", StringType()),
+        StructField("time", StringType()),
         StructField("group", GROUP_SCHEMA),
         StructField("venue", VENUE_SCHEMA),
     ]

@@ -1,6 +1,6 @@
-"""A lasting folder of tables that readers only ever see whole.
+"""Lasting folders of tables that readers only ever see whole.
 
-The folder has two places for a set of tables. A new version is built in the
+A BatchLog grows by batches. A VersionedFolder has two places for a set of tables. A new version is built in the
 place that readers do not use. Only when it is complete does a pointer switch
 to it, so a failed build changes nothing, and the version before stays until
 the next build. A pointer is an empty file whose name says everything. Making
@@ -10,10 +10,12 @@ it is one step on any file system, and the one with the highest number counts.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from phrasemill.sources.workspace import checkpoint_root
 
@@ -40,32 +42,82 @@ def content_label(spark: SparkSession, paths: Iterable[str]) -> str:
     return f"{total & (1 << 64) - 1:016x}"
 
 
+def _hadoop(spark: SparkSession, path: str):
+    """A path and its file system, as Spark itself reaches them."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def read_markers(spark: SparkSession, folder: str) -> list[list[str]]:
+    """The parts of the name of each marker, in the order they were set."""
+    path, system = _hadoop(spark, folder)
+    names = [s.getPath().getName() for s in system.listStatus(path)] if system.exists(path) else []
+    return [name.split("-") for name in sorted(names)]
+
+
+def set_marker(spark: SparkSession, folder: str, *parts: str) -> None:
+    """Makes an empty file named by the next number and `parts`, which hold no hyphens.
+
+    Fails if another writer took the number, rather than hiding its marker.
+    """
+    markers = read_markers(spark, folder)
+    number = int(markers[-1][0]) + 1 if markers else 1
+    path, system = _hadoop(spark, f"{folder}/{'-'.join([f'{number:010d}', *parts])}")
+    system.create(path, False).close()
+
+
+class BatchLog:
+    """Tables that grow by whole batches and are never rewritten.
+
+    Each batch is a folder of its own, which counts once its marker is set. So
+    a failed batch leaves nothing behind that readers see, and adding a batch
+    again under its name changes nothing.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+
+    def _batches(self) -> list[tuple[str, str]]:
+        """(name, folder) of the batches to read, in order."""
+        found: list[tuple[str, str]] = []
+        for _, name, folder in read_markers(self.spark, f"{self.path}/_batches"):
+            found = [(name, folder)] if name == "all" else [*found, (name, folder)]
+        return found
+
+    def has(self, name: str) -> bool:
+        return any(name == marker[1] for marker in read_markers(self.spark, f"{self.path}/_batches"))
+
+    def add(self, name: str, tables: dict[str, DataFrame]) -> None:
+        """Writes the batch's part of each table, then makes all of them visible at once."""
+        if not self.has(name) or name == "all":
+            folder = uuid.uuid4().hex
+            for table, rows in tables.items():
+                rows.write.parquet(f"{self.path}/{folder}/{table}")
+            set_marker(self.spark, f"{self.path}/_batches", name, folder)
+
+    def read(self, table: str, schema: str | StructType) -> DataFrame:
+        """The table over all batches; without any, no rows."""
+        folders = [f"{self.path}/{folder}/{table}" for _, folder in self._batches()]
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+
+    def compact(self, tables: dict[str, DataFrame]) -> None:
+        """Replaces all batches by one that holds these tables; names of earlier batches stay known."""
+        self.add("all", tables)
+
+
 class VersionedFolder:
     """Two versions of a set of tables and the pointer to the published one."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
 
-    def _pointers(self) -> list[tuple[int, str, str]]:
-        """(number, place, label) of everything written so far, in order."""
-        folder = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/_pointers")
-        system = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        if not system.exists(folder):
-            return []
-        names = [status.getPath().getName().split("-", 2) for status in system.listStatus(folder)]
-        return sorted((int(number), place, label) for number, place, label in names)
-
     def _point(self, place: str, label: str) -> None:
-        pointers = self._pointers()
-        number = pointers[-1][0] + 1 if pointers else 1
-        file = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/_pointers/{number:08d}-{place}-{label}")
-        # Fails if another build took the number, rather than hiding that build.
-        file.getFileSystem(self.spark._jsc.hadoopConfiguration()).create(file, False).close()
-
-    def _published(self) -> list[tuple[int, str, str]]:
-        """The pointers to versions that are still whole; a place counts as empty from the start of its next build."""
-        whole: dict[str, tuple[int, str, str]] = {}
-        for number, place, label in self._pointers():
+        set_marker(self.spark, f"{self.path}/_pointers", place, label)
+
+    def _published(self) -> list[tuple[str, str, str]]:
+        """(number, place, label) of versions that are still whole; a place is empty from the start of its next build."""
+        whole: dict[str, tuple[str, str, str]] = {}
+        for number, place, label in read_markers(self.spark, f"{self.path}/_pointers"):
             if place.startswith("x"):
                 whole.pop(place[1:], None)
             else:
@@ -105,8 +157,8 @@ class VersionedFolder:
         if len(found) > 1:
             place = found[0][1]
             self._point(f"x{place}", "")
-            folder = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{place}")
-            for table in folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).listStatus(folder):
+            folder, system = _hadoop(self.spark, f"{self.path}/{place}")
+            for table in system.listStatus(folder):
                 self.spark.range(0).write.mode("overwrite").parquet(table.getPath().toString())
 
     def table(self, name: str, schema: str) -> DataFrame:

@@ -7,8 +7,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phrasemill.sources.tables import read_if_written
-
 STATE_BUCKETS = 32
 
 
@@ -40,12 +38,6 @@ def bucket_of(col: str, buckets: int = STATE_BUCKETS):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
-def read_or_empty(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    """The table at `path`, or an empty frame with the columns of `like` if nothing was written there yet."""
-    found = read_if_written(spark, path)
-    return spark.createDataFrame([], like.schema) if found is None else found
-
-
 def replace_buckets(df: DataFrame, path: str) -> None:
     """Rewrite only the `bucket` partitions present in `df` (dynamic partition overwrite).
 

@@ -1,19 +1,11 @@
 """Streaming ingest: the listing table kept equal to the batch ingest as pages land.
 
-Responses arrive in any order, late and retried. Each micro-batch:
-
-1. decodes its pages and adds their metadata and flattened listings to two
-   state tables (deduplicated by page_id, so a replayed batch changes
-   nothing);
-2. for every city-line bucket the batch touched, replays the sequential
-   crawl over all pages seen so far and rewrites that bucket of the listing
-   table with dynamic partition overwrite.
-
-A later version of a page replaces the earlier one's listings, a page above
-a gap starts to count once the gap is filled, and pages after a stop page
-never count, whatever the arrival order. Each rewritten bucket carries one
-marker row (page_no -1) so a bucket whose listings all vanish is still
-replaced; readers take page_no >= 0.
+Responses arrive in any order, late and retried. Each micro-batch adds its
+pages to a store that only ever grows, under the batch's number. A batch that
+failed at any point leaves nothing visible and runs again; one that was
+stored before changes nothing. The listing table is read from the store: a
+later version of a page replaces the earlier one's listings, a page above a
+gap counts once the gap is filled, and pages after a stop page never count.
 """
 
 from __future__ import annotations
@@ -21,56 +13,24 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from phrasemill.operators.ingest import KEY_COLUMNS, crawl_runs, page_listings
-from phrasemill.sources.pages import decode_pages
-from phrasemill.sources.schemas import LISTING_COLUMNS, LISTING_FIELDS
-from phrasemill.streaming.common import bucket_of, read_or_empty, read_parquet_stream, replace_buckets, run_available
-
-META_COLUMNS = ["page_id", "city_pos", "page_no", "fetched_at", "is_stop", "is_json", "has_problem", "n_results"]
-
-
-def _apply_batch(batch: DataFrame, out_dir: str) -> None:
-    spark = batch.sparkSession
-    decoded = decode_pages(batch)
-    meta = decoded.select(*META_COLUMNS, bucket_of("city_pos").alias("bucket"))
-    rows = page_listings(decoded).select("page_id", *KEY_COLUMNS, *LISTING_COLUMNS,
-                                         bucket_of("city_pos").alias("bucket"))
-    touched = meta.select("bucket").distinct().checkpoint()
-    if touched.isEmpty():
-        return
 
-    meta_path = os.path.join(out_dir, "page_meta")
-    rows_path = os.path.join(out_dir, "page_rows")
-    listings_path = os.path.join(out_dir, "listings")
+from phrasemill.operators.page_store import PageStore
+from phrasemill.streaming.common import read_parquet_stream, run_available
 
-    stored_meta = read_or_empty(spark, meta_path, meta).join(touched, "bucket", "left_semi")
-    all_meta = stored_meta.unionByName(meta).dropDuplicates(["page_id"])
-    replace_buckets(all_meta, meta_path)
+# After so many micro-batches their folders are joined into one.
+COMPACT_EVERY = 100
 
-    stored_rows = read_or_empty(spark, rows_path, rows).join(touched, "bucket", "left_semi")
-    all_rows = stored_rows.unionByName(rows).dropDuplicates(["page_id", "pos"])
-    replace_buckets(all_rows, rows_path)
 
-    meta_now = spark.read.parquet(meta_path).join(touched, "bucket", "left_semi")
-    rows_now = spark.read.parquet(rows_path).join(touched, "bucket", "left_semi")
-    used = crawl_runs(meta_now).where("used").select("page_id")
-    listed = rows_now.join(used, "page_id", "left_semi").select(*KEY_COLUMNS, *LISTING_COLUMNS, "bucket")
-    marker = touched.select(
-        F.lit(None).cast("bigint").alias("city_pos"),
-        F.lit(-1).alias("page_no"),
-        F.lit(-1).alias("pos"),
-        *[F.lit(None).cast(t).alias(c) for c, t in LISTING_FIELDS],
-        "bucket",
-    )
-    replace_buckets(listed.unionByName(marker), listings_path)
+def _apply_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
+    store = PageStore(batch.sparkSession, os.path.join(out_dir, "pages"))
+    store.add(batch, f"batch{batch_id}")
+    if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+        store.compact()
 
 
 def read_listings(spark: SparkSession, out_dir: str) -> DataFrame:
     """The streamed listing table: key (city_pos, page_no, pos) and the 16 columns."""
-    table = spark.read.parquet(os.path.join(out_dir, "listings"))
-    return table.where(F.col("page_no") >= 0).select(*KEY_COLUMNS, *LISTING_COLUMNS)
+    return PageStore(spark, os.path.join(out_dir, "pages")).listings()
 
 
 def stream_ingest(spark: SparkSession, pages_path: str, out_dir: str,
@@ -81,6 +41,6 @@ def stream_ingest(spark: SparkSession, pages_path: str, out_dir: str,
     `out_dir` continues from the checkpoint.
     """
     stream = read_parquet_stream(spark, pages_path, max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(lambda df, _batch_id: _apply_batch(df, out_dir))
+    writer = stream.writeStream.foreachBatch(lambda df, batch_id: _apply_batch(df, batch_id, out_dir))
     run_available(writer, os.path.join(out_dir, "_checkpoint"))
     return read_listings(spark, out_dir)
