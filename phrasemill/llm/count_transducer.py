@@ -17,6 +17,7 @@ import zstandard
 END = np.uint64(0)
 # Three indexes of this many bits fit into one 64-bit sort key.
 KEY_BITS = 21
+_PACK, _UNPACK = zstandard.ZstdCompressor(level=1), zstandard.ZstdDecompressor()
 
 
 class Transducer(NamedTuple):
@@ -78,12 +79,12 @@ def to_bytes(part: Transducer) -> bytes:
     """The arrays, small indexes first by byte so that they compress, behind their two lengths."""
     sizes = np.array([len(part.symbols), len(part.weight)], "<u8")
     planes = [np.ascontiguousarray(a.view(np.uint8).reshape(-1, 4).T) for a in (part.arcs.ravel(), part.weight.astype("<u4"))]
-    return sizes.tobytes() + zstandard.compress(b"".join([part.symbols.astype("<u8").tobytes(), *(p.tobytes() for p in planes)]), 1)
+    return sizes.tobytes() + _PACK.compress(b"".join([part.symbols.astype("<u8").tobytes(), *(p.tobytes() for p in planes)]))
 
 
 def from_bytes(data: bytes) -> Transducer:
     n_symbols, n = np.frombuffer(data, "<u8", 2).tolist()
-    raw = zstandard.decompress(data[16:])
+    raw = _UNPACK.decompress(data[16:])
     symbols = np.frombuffer(raw, "<u8", n_symbols)
 
     def joined(at: int, count: int) -> np.ndarray:

@@ -115,12 +115,10 @@ def _shards(ranges: int):
                 for _, texts in pieces(batch.column(1).filter(pa.compute.equal(langs, lang))):
                     shards[lang].add(texts)
                     if shards[lang].size >= SHARD_WORDS:
-                        for row in shards.pop(lang).rows(lang, ranges):
-                            yield _batch([row], _SHARD_SCHEMA)
+                        yield _batch(list(shards.pop(lang).rows(lang, ranges)), _SHARD_SCHEMA)
         for lang, shard in shards.items():
             if shard.size:
-                for row in shard.rows(lang, ranges):
-                    yield _batch([row], _SHARD_SCHEMA)
+                yield _batch(list(shard.rows(lang, ranges)), _SHARD_SCHEMA)
 
     return count
 
