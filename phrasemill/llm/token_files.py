@@ -39,6 +39,7 @@ WIDTHS = np.array([64, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60], np.int64
 BLOCK = 1 << 16
 END_OF_DOCUMENT = 2
 CACHED_WORDS = 300_000
+WORDS_IN_TEXT = 1000
 SLICE_BYTES = 4 << 20  # texts whose new words are encoded together
 LAST_STOP = re.compile(rb"(?<=[a-z])(?=[.,]\s)")
 
@@ -50,12 +51,19 @@ def pack(ids: np.ndarray) -> np.ndarray:
     selector, step = np.zeros(n, np.int8), np.ones(n, np.int64)
     for s in range(len(COUNTS) - 1, 0, -1):
         # A selector fits where its count of ids in a row are narrow enough; padding behind the end is.
-        narrow = np.ones(n + COUNTS[s] + 1, np.int32)
-        narrow[0], narrow[1 : n + 1] = 0, ids < np.uint64(1 << int(WIDTHS[s]))
-        total = np.cumsum(narrow, dtype=np.int32)
-        room = total[COUNTS[s] : n + COUNTS[s]] - total[:n] == COUNTS[s]
-        np.putmask(selector, room, s)
-        np.putmask(step, room, COUNTS[s])
+        wide = np.flatnonzero(ids >= np.uint64(1 << int(WIDTHS[s])))
+        if not len(wide):
+            selector[:], step[:] = s, COUNTS[s]
+            continue
+        gaps = np.diff(wide, prepend=-1) - 1
+        if gaps.max() < COUNTS[s]:
+            room = slice(wide[-1] + 1, n)
+        else:
+            narrow = np.ones(n + COUNTS[s] + 1, np.int32)
+            narrow[0], narrow[wide + 1] = 0, 0
+            total = np.cumsum(narrow, dtype=np.int32)
+            room = total[COUNTS[s] : n + COUNTS[s]] - total[:n] == COUNTS[s]
+        selector[room], step[room] = s, COUNTS[s]
     follow, at, starts = (np.arange(n) + step).tolist(), 0, []
     while at < n:
         starts.append(at)
@@ -166,6 +174,8 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        # No word holds a special token's name, so it can stand between words.
+        self.between, self.name = next((k, t.content) for k, t in self.tokenizer.get_added_tokens_decoder().items() if "<|" in t.content)
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
@@ -173,11 +183,21 @@ class WordEncoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in found]
 
+    def _word_ids(self, words: list[bytes]) -> Iterator[bytes]:
+        """The ids of each word, from one text for many words."""
+        for at in range(0, len(words), WORDS_IN_TEXT):
+            ids = self._ids([self.name.join(w.decode() for w in words[at : at + WORDS_IN_TEXT])])[0]
+            begin = 0
+            for end in (4 * np.flatnonzero(np.frombuffer(ids, np.uint32) == self.between)).tolist():
+                yield ids[begin:end]
+                begin = end + 4
+            yield ids[begin:]
+
     def _learn(self, words: set[bytes]) -> None:
         again = words.intersection(self.older)
         self.known.update((w, self.older[w]) for w in again)
         new = list(words - again)
-        self.known.update(zip(new, self._ids([w.decode() for w in new]), strict=True))
+        self.known.update(zip(new, self._word_ids(new), strict=True))
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The ids of each text, the end-of-document id included."""
