@@ -140,8 +140,8 @@ def row_key() -> Column:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that share no window with the benchmark, with all their columns."""
-    hit = benchmark_hits(docs, benchmark).select(F.col("key").alias("hit_key"))
-    return docs.join(hit, row_key() == F.col("hit_key"), "left_anti")
+    hits = benchmark_hits(docs, benchmark).select("key").alias("hits")
+    return docs.alias("docs").join(hits, F.xxhash64("docs.doc_id", "docs.text") == F.col("hits.key"), "left_anti")
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

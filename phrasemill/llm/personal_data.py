@@ -1,7 +1,8 @@
-"""Personal data by weak supervision.
+"""Personal data and secrets by weak supervision.
 
 Strict patterns find e-mail addresses, IP addresses, card and phone numbers.
-Looser patterns add candidates, such as a card number with a typing error.
+Looser patterns add candidates, such as a card number with a typing error, or
+a long run of letters and digits that may be a password or an access token.
 Labelers then vote on each candidate: the strict pattern, lists of known
 prefixes and reserved ranges, and the words before it. Expectation-maximisation
 estimates how reliable each labeler is from how they agree, without any
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from phrasemill.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
+SECRET = "secret"
 MIN_PROBABILITY = 0.9
 EM_ROUNDS = 50
 PRIOR_VOTES = 5.0
@@ -37,6 +39,9 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 LOOSE_PHONE = re.compile(r"(?<![\w+])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![\w])")
 LOOSE_EMAIL = re.compile(r"[A-Za-z0-9._%+-]{1,64} ?[\[(]at[\])] ?[A-Za-z0-9-]{1,63}(?: ?(?:\.|[\[(]dot[\])]) ?[A-Za-z0-9-]{1,63})+")
 DIGIT = re.compile(r"[0-9]")
+# Long words with a digit, and the name that one is assigned to, as in token = "...".
+LONG_CODE = re.compile(r"(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])[\w+/-]{16,}+={0,2}", re.ASCII)
+ASSIGNED = re.compile(r"([A-Za-z_][\w-]{0,40})[\"']? ?[:=]>? ?[\"']?\Z")
 
 # Words that often stand before each kind, and words that speak against all of them.
 CUES = {
@@ -44,8 +49,13 @@ CUES = {
     "ip": ("ip", "host", "server", "address"),
     "card": ("card", "visa", "mastercard", "credit", "pay"),
     "phone": ("tel", "phone", "call", "fax", "mobile"),
+    SECRET: ("login", "token", "secret", "password", "key", "bearer"),
 }
 AGAINST = ("version", "release", "isbn", "order", "invoice", "token", "key", "id")
+AGAINST_SECRET = ("version", "release", "isbn", "order", "invoice", "commit", "checksum", "digest", "sha", "md5", "uuid", "http", "https")
+# Parts of names that hold credentials, and how the tokens of well-known issuers begin.
+CREDENTIALS = ("token", "secret", "passw", "pwd", "apikey", "api_key", "api-key", "access_key", "private_key", "credential", "auth")
+TOKEN_PREFIXES = ("AKIA", "ASIA", "AIza", "eyJ", "ghp_", "gho_", "ghs_", "github_pat_", "glpat-", "hf_", "npm_", "pypi-", "sk-", "sk_live_", "xoxb-", "xoxp-")
 # First digits of the large card networks.
 CARD_PREFIXES = ("34", "37", "4", "51", "52", "53", "54", "55", "6011", "62", "65")
 # First parts of addresses that are private, local or reserved.
@@ -97,14 +107,22 @@ def candidates(text: str) -> list[tuple[str, int, int, bool]]:
         found += [("phone", *m.span(), False) for m in LOOSE_PHONE.finditer(text)]
     strict = [(a, b) for _, a, b, sure in found if sure]
     found = [x for x in found if x[3] or not any(a < x[2] and x[1] < b for a, b in strict)]
-    return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
+    if DIGIT.search(text):
+        # Digits inside a secret may look like a card number; both are kept.
+        found += [(SECRET, *m.span(), False) for m in LONG_CODE.finditer(text) if re.search("[A-Za-z]", m.group())]
+    return sorted(found, key=lambda x: (x[1], (*KINDS, SECRET).index(x[0])))
 
 
 def votes(text: str, kind: str, start: int, end: int, strict: bool) -> str:
     """One letter for each labeler: y for personal data, n against it, - for no opinion."""
     value, before = text[start:end], text[max(0, start - 30) : start].lower()
     pattern = "y" if strict else "n"
-    if kind == "card":
+    if kind == SECRET:
+        # Assigned to the name of a credential, which counts like a strict match when reliabilities are estimated.
+        name = ASSIGNED.search(text[max(0, start - 60) : start])
+        pattern = "y" if name and any(c in name.group(1).lower() for c in CREDENTIALS) else "n"
+        known = "y" if value.startswith(TOKEN_PREFIXES) else "-"
+    elif kind == "card":
         known = "y" if value.startswith(CARD_PREFIXES) else "n"
     elif kind == "ip":
         known = "n" if value.startswith(RESERVED_IP) else "-"
@@ -113,7 +131,7 @@ def votes(text: str, kind: str, start: int, end: int, strict: bool) -> str:
     else:
         known = "n" if "example" in value.lower() else "-"
     cue = "y" if any(w in before for w in CUES[kind]) else "-"
-    against = "n" if any(re.search(rf"\b{w}\b", before) for w in AGAINST) else "-"
+    against = "n" if any(re.search(rf"\b{w}\b", before) for w in (AGAINST_SECRET if kind == SECRET else AGAINST)) else "-"
     edge = "n" if text[end : end + 1].isalnum() or text[max(0, start - 1) : start].isalnum() else "y"
     return pattern + known + cue + against + edge
 
@@ -170,7 +188,7 @@ def fit(docs: DataFrame) -> list[str]:
     found = docs.select(F.explode(spans_column(F.col("text"))).alias("s"))
     rows = found.groupBy("s.kind", "s.votes").count().collect()
     accepted = []
-    for kind in KINDS:
+    for kind in (*KINDS, SECRET):
         own = sorted((r["votes"], r["count"]) for r in rows if r["kind"] == kind)
         if own:
             patterns, counts = [p for p, _ in own], np.array([n for _, n in own], float)
@@ -217,10 +235,11 @@ def _strict(kind: str) -> Callable[[Column], Column]:
 
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Personal data in each document.
+    """Personal data and secrets in each document.
 
     Returns doc_id, the number of strict matches of each kind, a digest of
     them, and spans: all accepted items as kind:start:end, comma-joined.
+    n_secret counts the accepted secrets and n_spans all accepted items.
     """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     found = docs.select("doc_id", accepted_spans(F.col("text"), fit(docs)).alias("s"))
@@ -234,4 +253,6 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         *[F.size(F.filter("s", _strict(kind))).cast("bigint").alias(f"n_{kind}") for kind in KINDS],
         F.sha2(listed(base), 256).alias("base_sha256"),
         listed(F.col("s")).alias("spans"),
+        F.size(F.filter("s", lambda s: s["kind"] == SECRET)).cast("bigint").alias("n_secret"),
+        F.size("s").cast("bigint").alias("n_spans"),
     )

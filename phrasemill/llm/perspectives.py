@@ -31,8 +31,8 @@ def rotate_perspectives(turns: DataFrame) -> DataFrame:
 
     Rows that are equal count once. Turns of equal number come by role and text,
     those without a number last, in a part of their own. Rows without a conversation are left out; a
-    null role is called unknown, a null text is empty. Marks inside a text are
-    broken up by a space, so they can't pass for turns.
+    null role is called unknown, a null text is empty. Marks inside a text or
+    a name are broken up by a space, so they can't pass for turns.
     """
     rows = turns.where("conv_id is not null").select(
         "conv_id",
@@ -48,7 +48,8 @@ def rotate_perspectives(turns: DataFrame) -> DataFrame:
     views = parts.join(speakers, "conv_id")
 
     def head(turn: Column) -> Column:
-        user = F.concat(F.lit("<|start|>user name="), turn["role"], F.lit("\n"))
+        name = F.replace(F.translate(turn["role"], "\r\n", "  "), F.lit("<|"), F.lit("< |"))
+        user = F.concat(F.lit("<|start|>user name="), name, F.lit("\n"))
         named = F.when(turn["role"] == SYSTEM, F.lit("<|start|>system\n")).otherwise(user)
         return F.when(turn["role"] == F.col("speaker"), F.lit("<|start|>assistant\n")).otherwise(named)
 
