@@ -52,7 +52,7 @@ def read_markers(spark: SparkSession, folder: str) -> list[list[str]]:
     """The parts of the name of each marker, in the order they were set."""
     path, system = _hadoop(spark, folder)
     names = [s.getPath().getName() for s in system.listStatus(path)] if system.exists(path) else []
-    return [name.split("-") for name in sorted(names)]
+    return sorted((name.split("-") for name in names), key=lambda parts: int(parts[0]))
 
 
 def set_marker(spark: SparkSession, folder: str, *parts: str) -> None:
@@ -122,7 +122,7 @@ class VersionedFolder:
                 whole.pop(place[1:], None)
             else:
                 whole[place] = (number, place, label)
-        return sorted(whole.values())
+        return sorted(whole.values(), key=lambda version: int(version[0]))
 
     def current(self) -> str | None:
         """The folder of the published version's tables; None before the first."""
