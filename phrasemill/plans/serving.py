@@ -34,6 +34,8 @@ ROUTE_TOPICS = "/findevents"
 ROUTE_CITIES = "/findcities"
 ROUTE_DOCUMENT = "/:msg"
 
+# Part of a stored index's label; a new number makes every index be built anew after a change of its rules or layout.
+INDEX_FORMAT = 1
 INDEX_TABLES = {
     "word_cities": "word string, pos int, city string, bucket int",
     "city_words": "city string, pos int, word string, bucket int",
@@ -209,6 +211,7 @@ def listing_index(spark: SparkSession, data_dir: str) -> VersionedFolder:
     """The stored index of a folder's listing table, built if that table or the stop list has changed since."""
     index = VersionedFolder(spark, lasting_folder(spark, f"listing-index/{zlib.crc32(data_dir.encode()):08x}"))
     label = content_label(spark, [table_path(data_dir, name) for name in ("event_listings", "stop_list")])
+    label = f"{label}x{INDEX_FORMAT}x{sv.INDEX_BUCKETS}"
     if index.label() != label:
         rows, stops = listings(spark, data_dir), stop_words(spark, data_dir)
         index.publish(lambda folder: build_serving_index(rows, stops, folder), label)
