@@ -12,7 +12,12 @@ share a prefix shingle are compared:
    a few common partners. This joins large groups of near copies with a number
    of comparisons that grows with the group, not with its square.
 4. Nodes that share a prefix shingle and are still in different components are
-   then all compared. So no link between components is missed.
+   then all compared. So no link between components is missed. In the smaller
+   of two linked sets, the first common shingle comes within the first ninth.
+   So documents that share much text, but too little to link, never meet.
+
+`similar_pairs` returns the links themselves. It compares without step 3, so
+its cost follows the number of links.
 
 Every comparison passes length, positional and suffix filters, none of which
 drops a link, before whole sets are fetched and compared once per pair.
@@ -42,6 +47,7 @@ COUNTER_BITS = 20
 PARITY_WORDS = 16
 PARTNERS = 4
 BROADCAST_IDS = 1_000_000
+GROUP_ROWS = 4000
 
 
 def shingle_sets(texts: pa.Array, n: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
@@ -136,25 +142,30 @@ def prefixes(docs: DataFrame, counts: np.ndarray, percent: int = PERCENT) -> Dat
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(found, schema)
 
 
-def prefix_members(nodes: DataFrame, shared: DataFrame) -> DataFrame:
-    """(token, node, place) for the prefix shingles of nodes that are in the table `shared`.
+def prefix_members(nodes: DataFrame, shared: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """(token, node, place, early) for the prefix shingles of nodes that are in the table `shared`.
 
-    Most prefix shingles are in one node only. They are dropped where they are
-    read, so that the join moves few others.
+    early says whether a link to a set at least as large can have its first
+    common shingle at this place. Most prefix shingles are in one node only.
+    They are dropped where they are read, so that the join moves few others.
     """
     bits = nodes.sparkSession.sparkContext.broadcast(sieve(shared))
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            length = pc.list_value_length(batch.column(1)).to_numpy()
-            token = batch.column(1).flatten().to_numpy()
+            length = pc.list_value_length(batch.column(2)).to_numpy()
+            token = batch.column(2).flatten().to_numpy()
             place = np.arange(len(token)) - np.repeat(np.cumsum(length) - length, length)
+            early = (100 + percent) * place <= (100 - percent) * np.repeat(batch.column(1).to_numpy(), length)
             keep = passes(bits.value, token.view(np.uint64))
-            columns = [token[keep], np.repeat(batch.column(0).to_numpy(), length)[keep], place[keep].astype(np.int32)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["token", "node", "place"])
+            node = np.repeat(batch.column(0).to_numpy(), length)
+            columns = [token[keep], node[keep], place[keep].astype(np.int32), early[keep]]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["token", "node", "place", "early"])
 
-    tokens = nodes.select("node", "prefix").mapInArrow(kept, "token bigint, node bigint, place int")
-    return tokens.join(shared, "token").groupBy("token", "node").agg(F.min("place").alias("place"))
+    schema = "token bigint, node bigint, place int, early boolean"
+    tokens = nodes.select("node", "size", "prefix").mapInArrow(kept, schema)
+    first = [F.min("place").alias("place"), F.bool_or("early").alias("early")]
+    return tokens.join(shared, "token").groupBy("token", "node").agg(*first)
 
 
 def _can_link(percent: int) -> Column:
@@ -175,9 +186,39 @@ def _side(rows: DataFrame, side: str, *keys: str) -> DataFrame:
     return rows.select(*keys, *[F.col(c).alias(f"{c}_{side}") for c in rows.columns if c not in keys])
 
 
+def candidate_pairs(members: DataFrame, facts: DataFrame, folder: str, percent: int, least: int = 2) -> DataFrame:
+    """Distinct pairs (a, b), a < b, of nodes in different components that pass all filters.
+
+    members: token, node, place, early and component. Shingles in fewer than
+    `least` nodes are left out. Large groups are spread over several tasks.
+    """
+    groups = members.groupBy("token").agg(
+        F.min("component").alias("low"),
+        F.max("component").alias("high"),
+        F.bool_or("early").alias("open"),
+        F.count("*").alias("n"),
+    )
+    groups = groups.where((F.col("low") < F.col("high")) & F.col("open") & (F.col("n") >= least))
+    groups = groups.select("token", F.ceil(F.col("n") / GROUP_ROWS).cast("int").alias("parts"))
+    rows = materialize(members.join(groups, "token").join(facts, "node"), f"{folder}/open")
+
+    own = F.pmod(F.xxhash64("node"), "parts").cast("int")
+    smaller = rows.where("early").withColumn("part", own).drop("parts", "early")
+    larger = rows.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts", "early")
+    met = _side(smaller, "a", "token", "part").join(_side(larger, "b", "token", "part"), ["token", "part"])
+    # Nothing is shared before the first common shingle, so the rest behind it bounds the overlap.
+    most = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
+    met = met.where(
+        (F.col("component_a") != F.col("component_b"))
+        & (F.struct("size_a", "node_a") < F.struct("size_b", "node_b"))
+        & ((100 + percent) * most >= percent * (F.col("size_a") + F.col("size_b")))
+        & _can_link(percent)
+    )
+    return met.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
+
+
 def linked_pairs(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, folder: str, percent: int) -> DataFrame:
-    """Those of the distinct pairs (a, b) of nodes whose whole sets are similar enough."""
-    pairs = materialize(pairs, f"{folder}/pairs")
+    """Those of the stored, distinct pairs (a, b) of nodes whose whole sets are similar enough."""
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     ids = materialize(nodes.join(wanted, "node").select("node", "doc_id"), f"{folder}/ids")
     few = ids.count() <= BROADCAST_IDS
@@ -224,42 +265,57 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     return _grouped(docs, percent).select("doc_id", "n_shingles", "component_id")
 
 
-def _grouped(docs: DataFrame, percent: int) -> DataFrame:
-    """The columns of `similar_groups` and each document's node."""
-    folder = run_folder(docs.sparkSession, "ngram-join")
+def _prepared(docs: DataFrame, folder: str, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The stored tables of documents, of nodes that share a prefix shingle, and of these shingles."""
     rows = materialize(prefixes(docs, shingle_counts(docs), percent), f"{folder}/prefixes")
     nodes = rows.where("node is not null and doc_id is not null")
     tokens = nodes.select("node", F.explode("prefix").alias("token"))
 
     shared = tokens.groupBy("token").agg(F.min("node").alias("low"), F.max("node").alias("high"))
     shared = materialize(shared.where("low < high").select("token"), f"{folder}/shared")
-    members = materialize(prefix_members(nodes, shared), f"{folder}/members")
+    members = materialize(prefix_members(nodes, shared, percent), f"{folder}/members")
     nodes = nodes.join(members.select("node").distinct(), "node").groupBy("node").agg(
         F.min_by(F.struct("doc_id", "size", "parity"), "doc_id").alias("n")
     )
-    nodes = materialize(nodes.select("node", "n.*"), f"{folder}/nodes")
+    return rows, materialize(nodes.select("node", "n.*"), f"{folder}/nodes"), members
+
+
+def similar_pairs(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """(doc_a, doc_b), doc_a < doc_b: every link between documents with different sets.
+
+    Documents with equal sets are named by the smallest doc_id among them, so
+    copies of a text add no pairs. Documents without words link with nothing.
+    """
+    folder = run_folder(docs.sparkSession, "ngram-pairs")
+    _, nodes, members = _prepared(docs, folder, percent)
+    members = members.withColumn("component", F.col("node"))
+    pairs = candidate_pairs(members, nodes.select("node", "size", "parity"), folder, percent)
+    links = linked_pairs(materialize(pairs, f"{folder}/pairs"), nodes, docs, folder, percent)
+    ids = nodes.select("node", "doc_id")
+    links = links.join(ids.toDF("a", "x"), "a").join(ids.toDF("b", "y"), "b")
+    return links.select(F.least("x", "y").alias("doc_a"), F.greatest("x", "y").alias("doc_b"))
+
+
+def _grouped(docs: DataFrame, percent: int) -> DataFrame:
+    """The columns of `similar_groups` and each document's node."""
+    folder = run_folder(docs.sparkSession, "ngram-join")
+    rows, nodes, members = _prepared(docs, folder, percent)
     facts = nodes.select("node", "size", "parity")
 
     partner = F.min_by("node", F.xxhash64("node", F.pmod("token", F.lit(PARTNERS))))
-    stars = members.join(members.groupBy("token").agg(partner.alias("hub")), "token").where("node != hub")
+    hubs = members.groupBy("token").agg(partner.alias("hub"), F.bool_or("early").alias("open")).where("open")
+    stars = members.join(hubs.drop("open"), "token").where("node != hub")
     stars = stars.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
     stars = stars.join(_side(facts, "a").withColumnRenamed("node_a", "a"), "a")
     stars = stars.join(_side(facts, "b").withColumnRenamed("node_b", "b"), "b")
-    links = linked_pairs(stars.where(_can_link(percent)).select("a", "b"), nodes, docs, f"{folder}/stars", percent)
+    stars = materialize(stars.where(_can_link(percent)).select("a", "b"), f"{folder}/stars/pairs")
+    links = linked_pairs(stars, nodes, docs, f"{folder}/stars", percent)
 
     known = connected_components(links)
-    open_ = members.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    apart = members.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
     # Of two nodes, one was the partner of the other; larger groups hold pairs not compared yet.
-    mixed = open_.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
-    open_ = open_.join(mixed.where("low < high and n > 2").select("token"), "token").join(facts, "node")
-    open_ = materialize(open_, f"{folder}/open")
-    rest = _side(open_, "a", "token").join(_side(open_, "b", "token"), "token")
-    rest = rest.where((F.col("node_a") < F.col("node_b")) & (F.col("component_a") != F.col("component_b")))
-    rest = rest.where(_can_link(percent)).groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
-    rest = rest.agg(*[F.min(c).alias(c) for c in ("place_a", "place_b", "size_a", "size_b")])
-    # Nothing is shared before the first common shingle, so the rest behind it bounds the overlap.
-    most = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
-    rest = rest.where((100 + percent) * most >= percent * (F.col("size_a") + F.col("size_b"))).select("a", "b")
+    rest = candidate_pairs(apart, facts, f"{folder}/rest", percent, least=3).join(stars, ["a", "b"], "left_anti")
+    rest = materialize(rest, f"{folder}/rest/pairs")
     links = links.union(linked_pairs(rest, nodes, docs, f"{folder}/rest", percent))
 
     group = rows.select("doc_id", "node", "size").join(connected_components(links), "node", "left")

@@ -69,6 +69,37 @@ def test_near_copies_equal_all_pairs(docs, texts):
     assert found == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
+def test_similar_pairs_are_all_links_between_different_texts(docs, texts, monkeypatch):
+    monkeypatch.setattr(ngram_join, "GROUP_ROWS", 2)
+    first = {}
+    for i, t in texts:
+        w = words(re.sub("[A-Z]", lambda m: m.group().lower(), t or ""))
+        own = frozenset(tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))) if w else None
+        if own:
+            first.setdefault(own, i)
+    near = {
+        tuple(sorted((i, k)))
+        for (a, i), (b, k) in itertools.combinations(first.items(), 2)
+        if 100 * len(a & b) >= 80 * len(a | b)
+    }
+    assert near
+    assert sorted(ngram_join.similar_pairs(docs).collect()) == sorted(near)
+
+
+def test_texts_that_share_much_but_do_not_link_never_meet(spark, tmp_path, monkeypatch):
+    """Texts with 170 common words and 30 of their own are not near copies, so none of their pairs is a candidate."""
+    common = " ".join(f"c{k}" for k in range(170))
+    rows = [(i, common + "".join(f" w{i}x{k}" for k in range(30))) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    monkeypatch.setattr(ngram_join, "GROUP_ROWS", 50)
+    _, nodes, members = ngram_join._prepared(docs, str(tmp_path), 80)
+    members = members.withColumn("component", members.node)
+    assert members.count() > 0
+    assert ngram_join.candidate_pairs(members, nodes.select("node", "size", "parity"), str(tmp_path), 80).count() == 0
+    assert spark.read.parquet(f"{tmp_path}/open").count() == 0
+    assert ngram_join.similar_groups(docs).where("component_id = doc_id").count() == 300
+
+
 def test_texts_that_share_an_id_are_told_apart(spark):
     rows = []
     for i in range(0, 40, 2):
