@@ -176,6 +176,10 @@ class WordEncoder:
         self.tokenizer.no_padding()
         # No word holds a special token's name, so it can stand between words.
         self.between, self.name = next((k, t.content) for k, t in self.tokenizer.get_added_tokens_decoder().items() if "<|" in t.content)
+        # Ids that end a run of letters; a word of letters alone is one such run.
+        ends = [i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]
+        self.last = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.last[ends] = True
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
@@ -183,21 +187,34 @@ class WordEncoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in found]
 
-    def _word_ids(self, words: list[bytes]) -> Iterator[bytes]:
-        """The ids of each word, from one text for many words."""
-        for at in range(0, len(words), WORDS_IN_TEXT):
-            ids = self._ids([self.name.join(w.decode() for w in words[at : at + WORDS_IN_TEXT])])[0]
-            begin = 0
-            for end in (4 * np.flatnonzero(np.frombuffer(ids, np.uint32) == self.between)).tolist():
-                yield ids[begin:end]
-                begin = end + 4
-            yield ids[begin:]
+    def _letter_ids(self, words: list[str]) -> list[bytes]:
+        """The ids of each word of letters, from one text for all; white space between words has no ids."""
+        ids = self._ids([" ".join(words)])[0]
+        ends = (4 * np.flatnonzero(self.last[np.frombuffer(ids, np.uint32)]) + 4).tolist()
+        if len(ends) != len(words):  # a letter whose lower case is not a letter alone
+            return self._any_ids(words)
+        return [ids[a:b] for a, b in zip([0, *ends], ends)]
+
+    def _any_ids(self, words: list[str]) -> list[bytes]:
+        """The ids of each word, from one text for all, with a special token between words."""
+        ids = self._ids([self.name.join(words)])[0]
+        ends = (4 * np.flatnonzero(np.frombuffer(ids, np.uint32) == self.between)).tolist()
+        return [ids[a:b] for a, b in zip([0, *[e + 4 for e in ends]], [*ends, len(ids)], strict=True)]
+
+    def _word_ids(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        """(word, ids) of all words, in any order."""
+        texts = [w.decode() for w in words]
+        letters = [t.isalpha() for t in texts]
+        for encode, kind in ((self._letter_ids, True), (self._any_ids, False)):
+            mine = [k for k, flag in enumerate(letters) if flag is kind]
+            for at in range(0, len(mine), WORDS_IN_TEXT):
+                some = mine[at : at + WORDS_IN_TEXT]
+                yield from zip([words[k] for k in some], encode([texts[k] for k in some]), strict=True)
 
     def _learn(self, words: set[bytes]) -> None:
         again = words.intersection(self.older)
         self.known.update((w, self.older[w]) for w in again)
-        new = list(words - again)
-        self.known.update(zip(new, self._word_ids(new), strict=True))
+        self.known.update(self._word_ids(list(words - again)))
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The ids of each text, the end-of-document id included."""
