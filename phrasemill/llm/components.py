@@ -36,7 +36,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     now = materialize(now, f"{folder}/links")
     state = None
     for k in range(MAX_ROUNDS):
-        wide = _towards_minimum(now, larger_only=True).where("a > b").distinct()
+        # Written between the two steps: the second reads it three times, and small plans spare the driver.
+        wide = materialize(_towards_minimum(now, larger_only=True).where("a > b").distinct(), f"{folder}/{k}-wide")
         now = materialize(_towards_minimum(wide, larger_only=False).where("a > b").distinct(), f"{folder}/{k}")
         was, state = state, now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if was == state:

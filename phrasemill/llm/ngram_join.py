@@ -316,9 +316,11 @@ def _grouped(docs: DataFrame, percent: int) -> DataFrame:
     # Of two nodes, one was the partner of the other; larger groups hold pairs not compared yet.
     rest = candidate_pairs(apart, facts, f"{folder}/rest", percent, least=3).join(stars, ["a", "b"], "left_anti")
     rest = materialize(rest, f"{folder}/rest/pairs")
-    links = links.union(linked_pairs(rest, nodes, docs, f"{folder}/rest", percent))
+    late = linked_pairs(rest, nodes, docs, f"{folder}/rest", percent)
+    if not late.isEmpty():
+        known = connected_components(links.union(late))
 
-    group = rows.select("doc_id", "node", "size").join(connected_components(links), "node", "left")
+    group = rows.select("doc_id", "node", "size").join(known, "node", "left")
     group = group.withColumn("component", F.coalesce("component", "node"))
     least = group.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("least"))
     return group.join(least, "component", "left").select(

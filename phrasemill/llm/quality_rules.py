@@ -22,6 +22,7 @@ from phrasemill.sources.tables import read_table
 
 SLOT_BITS = 18
 EPOCHS = 12
+FIT_CHARS = 1 << 16  # small slices, since the fit runs in the driver
 BATCH = 50
 RATE = 2.0
 MIN_PROBABILITY = 0.5
@@ -64,7 +65,7 @@ def calibrate(raw: np.ndarray, label: np.ndarray) -> tuple[float, float]:
 def sample_rows(sample: pa.Table, bits: int) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
     """Distinct slots and weights of each sampled text, and the labels."""
     texts = sample["text"].combine_chunks() if len(sample) else pa.array([], pa.string())
-    found = [row for _, part in pieces(texts) for row in rows(slots(part, bits))]
+    found = [row for _, part in pieces(texts, FIT_CHARS) for row in rows(slots(part, bits))]
     return found, sample["label"].to_numpy().astype(np.int64)
 
 
