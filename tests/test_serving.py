@@ -244,3 +244,24 @@ def test_every_request_gets_an_answer(spark):
     lists = spark.createDataFrame([("x", p, f"v{p}") for p in range(8)], "city string, pos int, word string")
     got = {r.request_id: r.answer for r in sv.answer_log(requests, {"/a": sv.list_heads(lists, "city", "word")}).collect()}
     assert got == {1: ["v0", "v1", "v2", "v3", "v4", "v5"], 2: [], 3: []}
+
+
+def test_documents_are_looked_up_without_sorting_them(spark):
+    requests = spark.createDataFrame([(1, "a"), (2, "a"), (3, "c"), (4, None)], "request_id long, param string")
+    docs = spark.createDataFrame([("a", ["x", "y"]), ("b", [])], "city string, events array<string>")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = sv.answer_from_documents(requests, docs)
+        assert sorted(map(tuple, found.collect())) == [(1, "a", ["x", "y"]), (2, "a", ["x", "y"])]
+        assert "Sort" not in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_documents_are_made_without_a_join(spark):
+    keys = spark.createDataFrame([("a",), ("b",), ("a",)], "city string")
+    ranked = spark.createDataFrame([("a", "y", 2), ("a", "x", 1), ("c", "z", 1)], "city string, word string, rank int")
+    docs = sv.documents(keys, ranked)
+    assert sorted(map(tuple, docs.collect())) == [("a", ["x", "y"]), ("b", [])]
+    assert "Join" not in docs._jdf.queryExecution().executedPlan().toString()
