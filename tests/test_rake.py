@@ -77,3 +77,20 @@ def test_plan_has_one_exchange_and_no_python(spark):
     assert "Python" not in plan
     below = plan[plan.index("Exchange"):]
     assert "partial_count" in below  # copies of a text are combined before rows move
+    assert plan.count("Sort ") == 2 and "Window" not in plan  # only texts are sorted, never their words
+
+
+def test_only_the_best_phrases_of_a_text_move(spark):
+    df = spark.createDataFrame([("x", EXAMPLE)], "k string, text string")
+    plan = score_phrases(df, "text", ["k"], stops(spark), limit=5)._jdf.queryExecution().executedPlan().toString()
+    assert "regexp_replace" not in plan[:plan.index("Exchange")]
+
+
+def test_repeats_in_a_long_text(spark):
+    # Made-up text: 2,000 times the same two phrases, and as many that occur once.
+    text = "red fox. red. " * 2000 + " ".join(f"w{i} fox." for i in range(2000))
+    got = phrases(score_phrases(spark.createDataFrame([("x", text)], "k string, text string"), "text", ["k"], stops(spark)))
+    red, fox = 6000 * 720720 // 4000, 2 * 720720
+    assert len(got) == 2002
+    assert got[0] == ("w0 fox", 2 * 720720 + fox, 1)
+    assert got[-2:] == [("red fox", red + fox, 2001), ("red", red, 2002)]
