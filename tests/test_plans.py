@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from phrasemill.operators import ingest as ig
 from phrasemill.operators import keywords as kw
 from phrasemill.operators import ranking as rk
+from phrasemill.plans import keywords
 from phrasemill.sources.stoplist import stoplist_scan
 
 
@@ -54,3 +55,13 @@ def test_ingest_and_heads(tables):
     plan = plan_of(head)
     assert_distributed(plan)
     assert "WindowGroupLimit" in plan
+
+
+def test_city_bags_are_made_without_a_join(spark, scratch):
+    listings = [("Bonn", "red fox", None, None), ("Ulm", "the", None, None), (None, "cat", None, None), ("Bonn", "red fox", None, None)]
+    spark.createDataFrame(listings, "city string, event_name string, description string, group_name string").write.parquet(
+        f"{scratch}/event_listings.parquet")
+    spark.createDataFrame([(1, "the")], "line_no long, line string").write.parquet(f"{scratch}/stop_list.parquet")
+    bags = keywords.city_word_bag(spark, scratch)
+    assert sorted(map(tuple, bags.collect())) == [("Bonn", ["fox", "fox", "red", "red"]), ("Ulm", [])]
+    assert "Join" not in bags._jdf.queryExecution().executedPlan().toString()
