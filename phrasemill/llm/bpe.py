@@ -93,25 +93,28 @@ class Bpe:
                     return False
         return True
 
-    def last_tokens(self, piece: bytes) -> list[tuple[int, int] | None]:
-        """For each prefix of a piece, the last token of its encoding and that token's number of bytes."""
-        last: list[tuple[int, int] | None] = [None] * (len(piece) + 1)
+    def prefixes(self, piece: str) -> tuple[list[int], list[int]]:
+        """For each prefix of a piece, in bytes: the last token of its encoding, and its number of tokens.
+
+        The number is 0 for the empty prefix and for one without an encoding of its own.
+        """
+        raw = piece if piece.isascii() else piece.encode().decode("latin-1")
+        last, counts = [0] * (len(raw) + 1), [0] * (len(raw) + 1)
         fits, size_of = self.fits, len(self.bytes_of)
-        for end, (token, size) in self.automaton.iter(piece.decode("latin-1")):
+        for end, (token, size) in self.automaton.iter(raw):
             end += 1
-            if last[end] is None:
-                before = last[end - size]
-                if end == size or before is not None and fits[before[0] * size_of + token]:
-                    last[end] = (token, size)
-        return last
+            if not counts[end]:
+                start = end - size
+                if not start or counts[start] and fits[last[start] * size_of + token]:
+                    last[end], counts[end] = token, counts[start] + 1
+        return last, counts
 
     def encode_piece(self, piece: str) -> list[int]:
-        last = self.last_tokens(piece.encode())
+        last, _ = self.prefixes(piece)
         ids, at = [], len(last) - 1
         while at:
-            token, size = last[at]
-            ids.append(token)
-            at -= size
+            ids.append(last[at])
+            at -= len(self.bytes_of[last[at]])
         return ids[::-1]
 
     def segments(self, text: str) -> Iterator[str | int]:

@@ -14,7 +14,9 @@ space before a word, inside a contraction, and inside a special token.
 from __future__ import annotations
 
 import os
+from array import array
 from functools import lru_cache
+from operator import sub
 
 import numpy as np
 import pyarrow as pa
@@ -41,14 +43,13 @@ class PrefixCounter:
 
     def _piece_counts(self, piece: str) -> list[int]:
         """Tokens of each prefix of one piece."""
+        # Most pieces are short words, for which plain lists take a fraction of the time of arrays.
+        _, counts = self.bpe.prefixes(piece)
+        if len(counts) == len(piece) + 1:
+            return counts[1:]
+        # Prefixes that end inside a character do not count.
         raw = piece.encode()
-        last = self.bpe.last_tokens(raw)
-        counts = [0]
-        for end in range(1, len(raw) + 1):
-            # Prefixes that end inside a character may have no encoding of their own; nothing refers to them.
-            counts.append(counts[end - last[end][1]] + 1 if last[end] else 0)
-        ends = np.flatnonzero([(b & 0xC0) != 0x80 for b in raw[1:]] + [True]) + 1
-        return [counts[end] for end in ends]
+        return [counts[end] for end in range(1, len(raw)) if (raw[end] & 0xC0) != 0x80] + counts[-1:]
 
     def _steps(self, piece: str) -> bytes:
         """What each character of a piece adds to the count; it can be negative, as tokens merge."""
@@ -57,14 +58,14 @@ class PrefixCounter:
             for end in range(2, len(piece)):
                 # A cut contraction is no contraction.
                 counts[end - 1] = sum(self._piece_counts(part)[-1] for part in self.bpe.pieces.findall(piece[:end]))
-        return np.diff(counts, prepend=0).astype(np.int16).tobytes()
+        return array("i", map(sub, counts, [0, *counts])).tobytes()
 
     def _ordinary(self, text: str) -> np.ndarray:
         steps = b"".join(map(self.steps.__getitem__, self.bpe.pieces.findall(text)))
-        counts = np.cumsum(np.frombuffer(steps, np.int16), dtype=np.int32)
+        counts = np.cumsum(np.frombuffer(steps, np.int32), dtype=np.int32)
         for gap in GAP.finditer(text):
             before = counts[gap.start() - 1] if gap.start() else 0
-            counts[gap.end() - 1] = before + np.frombuffer(self.steps[gap.group()], np.int16).sum()
+            counts[gap.end() - 1] = before + np.frombuffer(self.steps[gap.group()], np.int32).sum()
         return counts
 
     def counts(self, text: str) -> np.ndarray:
