@@ -41,7 +41,7 @@ END_OF_DOCUMENT = 2
 CACHED_WORDS = 300_000
 WORDS_IN_TEXT = 1000
 SLICE_BYTES = 4 << 20  # texts whose new words are encoded together
-LAST_STOP = re.compile(rb"(?<=[a-z])(?=[.,]\s)")
+LAST_STOP = re.compile(rb"[.,](?<=[a-z].)(?=\s)")  # begins with the rarest part, which is found fastest
 
 
 def pack(ids: np.ndarray) -> np.ndarray:
@@ -55,14 +55,12 @@ def pack(ids: np.ndarray) -> np.ndarray:
         if not len(wide):
             selector[:], step[:] = s, COUNTS[s]
             continue
-        gaps = np.diff(wide, prepend=-1) - 1
-        if gaps.max() < COUNTS[s]:
-            room = slice(wide[-1] + 1, n)
-        else:
-            narrow = np.ones(n + COUNTS[s] + 1, np.int32)
-            narrow[0], narrow[wide + 1] = 0, 0
-            total = np.cumsum(narrow, dtype=np.int32)
-            room = total[COUNTS[s] : n + COUNTS[s]] - total[:n] == COUNTS[s]
+        # Between two wide ids, as many places have room as the gap is longer than the count, and one.
+        edges = np.concatenate([[-1], wide, [n + COUNTS[s] - 1]])
+        places = np.diff(edges) - COUNTS[s]
+        long = np.flatnonzero(places > 0)
+        places = places[long]
+        room = np.repeat(edges[long] + 1 - np.cumsum(places) + places, places) + np.arange(places.sum())
         selector[room], step[room] = s, COUNTS[s]
     follow, at, starts = (np.arange(n) + step).tolist(), 0, []
     while at < n:
@@ -221,7 +219,7 @@ class WordEncoder:
         if len(self.known) > CACHED_WORDS:
             self.known, self.older = {}, self.known
         # Special tokens have upper and lower case, and only they hold "<|".
-        split = [None if "<|" in text else LAST_STOP.sub(b" ", text.encode().lower()).split() for text in texts]
+        split = [None if "<|" in text else LAST_STOP.sub(rb" \g<0>", text.encode().lower()).split() for text in texts]
         new: set[bytes] = set()
         for words in split:
             new |= set(words or ()).difference(self.known)
