@@ -23,6 +23,7 @@ from phrasemill.sources.tables import read_table
 SLOT_BITS = 18
 EPOCHS = 12
 FIT_CHARS = 1 << 16  # small slices, since the fit runs in the driver
+JUDGED_BYTES = 1 << 17  # scoring takes some 60 bytes of arrays for each byte of a slice
 BATCH = 50
 RATE = 2.0
 MIN_PROBABILITY = 0.5
@@ -126,6 +127,19 @@ def text_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
     }
 
 
+def judge(texts: pa.Array, model: NgramModel, min_probability: float = MIN_PROBABILITY) -> pa.Array:
+    """A struct for each text: the statistics, base_failed, probability and kept."""
+    out = []
+    for _, part in pieces(texts, JUDGED_BYTES):
+        got = text_statistics(part)
+        n, repeated = got["n_words"], got["n_repeat_words"]
+        got["base_failed"] = (n < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * n)
+        got["probability"] = model.probability(part)
+        got["kept"] = ~got["base_failed"] & (got["probability"] >= min_probability)
+        out.append(pa.StructArray.from_arrays([pa.array(x) for x in got.values()], list(got)))
+    return pa.concat_arrays(out)
+
+
 def quality_columns(text: Column, model: NgramModel, min_probability: float = MIN_PROBABILITY) -> Column:
     """A struct column: the statistics of `text`, base_failed, probability and kept.
 
@@ -134,15 +148,7 @@ def quality_columns(text: Column, model: NgramModel, min_probability: float = MI
 
     @F.arrow_udf(f"struct<{STATISTICS.replace(' bigint', ': bigint')}, base_failed: boolean, probability: double, kept: boolean>")
     def judged(texts: pa.Array) -> pa.Array:
-        out = []
-        for _, part in pieces(texts):
-            got = text_statistics(part)
-            n, repeated = got["n_words"], got["n_repeat_words"]
-            got["base_failed"] = (n < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * n)
-            got["probability"] = model.probability(part)
-            got["kept"] = ~got["base_failed"] & (got["probability"] >= min_probability)
-            out.append(pa.StructArray.from_arrays([pa.array(x) for x in got.values()], list(got)))
-        return pa.concat_arrays(out)
+        return judge(texts, model, min_probability)
 
     return judged(text)
 
