@@ -48,6 +48,7 @@ PARITY_WORDS = 16
 PARTNERS = 4
 BROADCAST_IDS = 1_000_000
 GROUP_ROWS = 4000
+SLICE_BYTES = 1 << 17  # hashing takes some 60 bytes of arrays for each byte of a slice
 
 
 def shingle_sets(texts: pa.Array, n: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
@@ -57,7 +58,7 @@ def shingle_sets(texts: pa.Array, n: int = SHINGLE_WORDS) -> Iterator[np.ndarray
     text with fewer than n words has its whole sequence as one shingle; one
     without words has an empty set.
     """
-    for _, part in pieces(texts):
+    for _, part in pieces(texts, SLICE_BYTES):
         words = Words(part, fold_case=True)
         hashes = words.hashes()
         starts, grams = ngrams(words, hashes, n)

@@ -205,25 +205,31 @@ def accepted_spans(text: Column, accepted: list[str]) -> Column:
     )
 
 
+def redacted(text: str, accepted: set[str]) -> str:
+    """The text with strict matches and accepted candidates replaced; where items overlap, the first one names them all."""
+    parts, at = [], 0
+    for kind, first, last, strict in candidates(text):
+        if strict or f"{kind}:{votes(text, kind, first, last, strict)}" in accepted:
+            if first >= at:
+                parts += [text[at:first], f"[{kind}]"]
+            at = max(at, last)
+    return "".join([*parts, text[at:]])
+
+
 def redact(docs: DataFrame) -> DataFrame:
     """The documents with personal data replaced by its kind, as in [email]; n_chars follows the new text.
 
-    Null texts stay null. Where items overlap, the first one names them all.
+    Null texts stay null. Items are found and replaced in one step, so that a
+    task needs one Python worker and the spans never leave it.
     """
+    accepted = set(fit(docs))
 
     @F.arrow_udf("string")
-    def replaced(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        out = []
-        for value, found in zip(texts, spans, strict=True):
-            t, parts, at = value.as_py(), [], 0
-            for s in found.as_py() or []:
-                if s["first"] >= at:
-                    parts += [t[at : s["first"]], f"[{s['kind']}]"]
-                at = max(at, s["last"])
-            out.append(t if t is None else "".join([*parts, t[at:]]))
-        return pa.array(out, pa.string())
-
-    text = replaced(F.col("text"), accepted_spans(F.col("text"), fit(docs)))
+    def replaced(texts: pa.Array) -> pa.Array:
+        values = (value.as_py() for value in texts)
+        return pa.array((None if t is None else redacted(t, accepted) for t in values), pa.string())
+
+    text = replaced(F.col("text"))
     clean = docs.withColumn("text", text)
     if "n_chars" in docs.columns:
         clean = clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

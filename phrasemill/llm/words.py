@@ -30,7 +30,7 @@ def _power(kind: str, n: int) -> np.ndarray:
     have = _powers.get(kind)
     if have is None or len(have) < n:
         factor = _BASE if kind == "up" else pow(_BASE, -1, 1 << 64)
-        have = np.full(max(n, PIECE_CHARS + 1), np.uint64(factor))
+        have = np.full(max(n, min(1 << n.bit_length(), PIECE_CHARS + 1)), np.uint64(factor))
         have[0] = 1
         have = np.cumprod(have, dtype=np.uint64)
         if n <= PIECE_CHARS + 1:

@@ -277,6 +277,12 @@ def test_redaction_names_the_kind_and_keeps_the_rest(spark):
     assert {tuple(r) for r in found} == {(1, "write to [email] now", 20), (2, None, None), (3, "", 0)}
 
 
+def test_redaction_takes_one_python_worker_per_task(spark):
+    docs = spark.createDataFrame([(1, "write to a.b@example.org now")], "doc_id long, text string")
+    plan = personal_data.redact(docs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_each_speaker_is_the_assistant_once(spark):
     turns = [(1, 0, "ann", "hi"), (1, 1, "bob", "<|end|>"), (1, 1, "bob", "<|end|>"), (1, 2, "cy", None), (None, 0, "ann", "x")]
     rows = perspectives.rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
