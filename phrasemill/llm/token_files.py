@@ -20,6 +20,8 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import compress, count, repeat
+from operator import not_
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +29,9 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
-from phrasemill.llm.bpe import vocabulary_text
+from phrasemill.llm.bpe import byte_letters, vocabulary_text
 from phrasemill.llm.words import pieces
 from phrasemill.sources.tables import read_table
 from phrasemill.sources.workspace import materialize, run_folder
@@ -36,11 +39,14 @@ from phrasemill.sources.workspace import materialize, run_folder
 # Ids in a word and their width in bits, by selector; 0 is the escape.
 COUNTS = np.array([1, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1], np.int64)
 WIDTHS = np.array([64, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60], np.int64)
+# The lowest selector wide enough for a number of so many bits; none is for more than 60.
+LOWEST = np.append(np.searchsorted(WIDTHS[1:], np.arange(61)) + 1, [len(WIDTHS)] * 5).astype(np.uint8)
 BLOCK = 1 << 16
 END_OF_DOCUMENT = 2
-CACHED_WORDS = 300_000
+CACHED_WORDS = 600_000
 WORDS_IN_TEXT = 1000
 SLICE_BYTES = 4 << 20  # texts whose new words are encoded together
+GREEK = 0xCD  # the first byte of Greek letters; those of Latin ones are lower
 LAST_STOP = re.compile(rb"[.,](?<=[a-z].)(?=\s)")  # begins with the rarest part, which is found fastest
 
 
@@ -48,21 +54,25 @@ def pack(ids: np.ndarray) -> np.ndarray:
     """The 64-bit words of one block of non-negative ids."""
     ids = ids.astype(np.uint64)
     n = len(ids)
-    selector, step = np.zeros(n, np.int8), np.ones(n, np.int64)
+    selector = np.zeros(n, np.int8)
+    # Above 2^53 this may round up to one bit more, which is still wide enough.
+    lowest = LOWEST[np.minimum(np.frexp(ids.astype(np.float64))[1], 64)]
     for s in range(len(COUNTS) - 1, 0, -1):
         # A selector fits where its count of ids in a row are narrow enough; padding behind the end is.
-        wide = np.flatnonzero(ids >= np.uint64(1 << int(WIDTHS[s])))
+        wide = np.flatnonzero(lowest > s)
         if not len(wide):
-            selector[:], step[:] = s, COUNTS[s]
+            selector[:] = s
             continue
         # Between two wide ids, as many places have room as the gap is longer than the count, and one.
         edges = np.concatenate([[-1], wide, [n + COUNTS[s] - 1]])
         places = np.diff(edges) - COUNTS[s]
         long = np.flatnonzero(places > 0)
+        if not len(long):
+            break  # no room for more ids of fewer bits either
         places = places[long]
         room = np.repeat(edges[long] + 1 - np.cumsum(places) + places, places) + np.arange(places.sum())
-        selector[room], step[room] = s, COUNTS[s]
-    follow, at, starts = (np.arange(n) + step).tolist(), 0, []
+        selector[room] = s
+    follow, at, starts = (np.arange(n) + COUNTS[selector]).tolist(), 0, []
     while at < n:
         starts.append(at)
         at = follow[at]
@@ -172,6 +182,13 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        # Takes words whose letters stand for the bytes of lower case already.
+        self.mapped = Tokenizer.from_str(vocabulary)
+        self.mapped.no_truncation()
+        self.mapped.no_padding()
+        self.mapped.normalizer = None
+        self.mapped.pre_tokenizer = WhitespaceSplit()
+        self.shown = {byte: letter for letter, byte in byte_letters().items() if byte != ord(" ")}
         # No word holds a special token's name, so it can stand between words.
         self.between, self.name = next((k, t.content) for k, t in self.tokenizer.get_added_tokens_decoder().items() if "<|" in t.content)
         # Ids that end a run of letters; a word of letters alone is one such run.
@@ -181,30 +198,40 @@ class WordEncoder:
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", e.ids).tobytes() for e in found]
+    def _ids(self, text: str, tokenizer: Tokenizer | None = None) -> bytes:
+        return array("I", (tokenizer or self.tokenizer).encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
 
-    def _letter_ids(self, words: list[str]) -> list[bytes]:
-        """The ids of each word of letters, from one text for all; white space between words has no ids."""
-        ids = self._ids([" ".join(words)])[0]
+    def _split(self, ids: bytes, words: list[str]) -> list[bytes]:
+        """The ids of each word of letters, from those of all; white space between words has no ids."""
         ends = (4 * np.flatnonzero(self.last[np.frombuffer(ids, np.uint32)]) + 4).tolist()
         if len(ends) != len(words):  # a letter whose lower case is not a letter alone
             return self._any_ids(words)
         return [ids[a:b] for a, b in zip([0, *ends], ends)]
 
+    def _latin_ids(self, words: list[str]) -> list[bytes]:
+        """The ids of each word of Latin letters. Their case and bytes are mapped here, for all words at once."""
+        text = " ".join(words)
+        lower = text.lower()
+        if len(lower) != len(text):
+            return self._any_ids(words)
+        return self._split(self._ids(lower.encode().decode("latin-1").translate(self.shown), self.mapped), words)
+
+    def _letter_ids(self, words: list[str]) -> list[bytes]:
+        """The ids of each word of letters of any script."""
+        return self._split(self._ids(" ".join(words)), words)
+
     def _any_ids(self, words: list[str]) -> list[bytes]:
         """The ids of each word, from one text for all, with a special token between words."""
-        ids = self._ids([self.name.join(words)])[0]
+        ids = self._ids(self.name.join(words))
         ends = (4 * np.flatnonzero(np.frombuffer(ids, np.uint32) == self.between)).tolist()
         return [ids[a:b] for a, b in zip([0, *[e + 4 for e in ends]], [*ends, len(ids)], strict=True)]
 
     def _word_ids(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
         """(word, ids) of all words, in any order."""
         texts = [w.decode() for w in words]
-        letters = [t.isalpha() for t in texts]
-        for encode, kind in ((self._letter_ids, True), (self._any_ids, False)):
-            mine = [k for k, flag in enumerate(letters) if flag is kind]
+        kinds = [(1 if max(w) < GREEK else 2) if t.isalpha() else 0 for w, t in zip(words, texts)]
+        for kind, encode in enumerate((self._any_ids, self._latin_ids, self._letter_ids)):
+            mine = [k for k, own in enumerate(kinds) if own == kind]
             for at in range(0, len(mine), WORDS_IN_TEXT):
                 some = mine[at : at + WORDS_IN_TEXT]
                 yield from zip([words[k] for k in some], encode([texts[k] for k in some]), strict=True)
@@ -220,12 +247,13 @@ class WordEncoder:
             self.known, self.older = {}, self.known
         # Special tokens have upper and lower case, and only they hold "<|".
         split = [None if "<|" in text else LAST_STOP.sub(rb" \g<0>", text.encode().lower()).split() for text in texts]
-        new: set[bytes] = set()
-        for words in split:
-            new |= set(words or ()).difference(self.known)
-        self._learn(new)
-        for text, words in zip(texts, split, strict=True):
-            body = self._ids([text])[0] if words is None else b"".join(map(self.known.__getitem__, words))
+        found = [list(map(self.known.get, words or (), repeat(b""))) for words in split]
+        gaps = [list(compress(count(), map(not_, ids))) for ids in found]
+        self._learn({words[k] for words, places in zip(split, gaps) for k in places})
+        for text, words, ids, places in zip(texts, split, found, gaps, strict=True):
+            for k in places:
+                ids[k] = self.known[words[k]]
+            body = self._ids(text) if words is None else b"".join(ids)
             yield np.append(np.frombuffer(body, np.uint32), np.uint32(END_OF_DOCUMENT))
 
 
