@@ -64,6 +64,7 @@ class Bpe:
                 self.automaton.add_word(text.decode("latin-1"), (token, len(text)))
         self.automaton.make_automaton()
         self.bytes_of |= {v: k.encode() for k, v in self.special.items()}
+        self.texts = pa.array([self.bytes_of.get(t) for t in range(max(self.bytes_of) + 1)], pa.binary())
         # A pair of tokens is one number here, which takes less memory than a tuple.
         self.fits = Memo(lambda pair: self._compatible(*divmod(pair, len(self.bytes_of))), CACHED_PAIRS)
         self.known = Memo(lambda piece: array("i", self.encode_piece(piece)).tobytes(), CACHED_PIECES)
@@ -141,8 +142,11 @@ class Bpe:
     def encode(self, text: str) -> list[int]:
         return np.frombuffer(self.encoded(text), np.int32).tolist()
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
+    def decode(self, ids: list[int] | pa.Array) -> str:
+        """The text of the ids. Those of an Arrow array never become Python numbers, which takes as long as encoding."""
+        taken = self.texts.take(ids if isinstance(ids, pa.Array) else pa.array(ids, pa.int32()))
+        # The last buffer holds the bytes of all tokens taken, one after the other.
+        return str(taken.buffers()[-1] or b"", "utf-8", "replace")
 
 
 @lru_cache(maxsize=2)
@@ -181,7 +185,7 @@ def decode_column(ids: Column, vocabulary: str) -> Column:
     @F.arrow_udf("string")
     def decoded(lists: pa.Array) -> pa.Array:
         bpe = _loaded(vocabulary)
-        return pa.array([bpe.decode(x.as_py() or []) for x in lists], pa.string())
+        return pa.array([bpe.decode(x.values if x.is_valid else []) for x in lists], pa.string())
 
     return decoded(ids)
 
@@ -193,7 +197,7 @@ def round_trip_column(text: Column, vocabulary: str) -> Column:
     def both(texts: pa.Array) -> pa.Array:
         bpe = _loaded(vocabulary)
         ids = _id_lists(bpe, texts)
-        decoded = pa.array((bpe.decode(x.values.to_pylist()) for x in ids), pa.string())
+        decoded = pa.array((bpe.decode(x.values) for x in ids), pa.string())
         return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
 
     return both(text)
